@@ -411,3 +411,48 @@ def batch_by_business_date(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.daily_batches({config.FEED_TRANSACTIONS: t.txn_feed,
                                   config.FEED_TERMINALS: t.terminal_feed,
                                   config.FEED_BLACKLIST: t.blacklist_feed})
+
+
+# ---------------------------------------------------------------- warehouse loads and the nightly job
+
+def _bank_now(t: InputTables) -> dict:
+    """The bank's source tables as they stand now: each extract table's latest rows."""
+    return {"clients": latest_extract(t.client_snapshot), "accounts": latest_extract(t.account_snapshot),
+            "cards": latest_extract(t.card_snapshot)}
+
+
+def _table_feeds(t: InputTables):
+    from cardwatch.plans.nightly import TableFeeds
+    return TableFeeds({config.FEED_TRANSACTIONS: t.txn_feed, config.FEED_TERMINALS: t.terminal_feed,
+                       config.FEED_BLACKLIST: t.blacklist_feed})
+
+
+def _report(wh) -> DataFrame:
+    return wh.read("rep_fraud").select(*config.REPORT_COLUMNS)
+
+
+def fraud_report_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The nightly job over the whole backlog; returns the fraud report."""
+    from cardwatch.plans.nightly import new_warehouse, run_nightly
+    t = InputTables(spark, folder)
+    wh = new_warehouse(spark)
+    run_nightly(spark, wh, _table_feeds(t), _bank_now(t))
+    return _report(wh)
+
+
+def fraud_report_daily_lookback(spark: SparkSession, folder: str) -> DataFrame:
+    """The nightly job with lookback, so pairs and chains crossing midnight are seen whole."""
+    from cardwatch.plans.nightly import new_warehouse, run_nightly
+    t = InputTables(spark, folder)
+    wh = new_warehouse(spark)
+    run_nightly(spark, wh, _table_feeds(t), _bank_now(t), lookback=True)
+    return _report(wh)
+
+
+def load_daily_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feed file loaded day by day into history and facts; returns the watermarks."""
+    from cardwatch.plans.nightly import new_warehouse, run_nightly
+    t = InputTables(spark, folder)
+    wh = new_warehouse(spark)
+    run_nightly(spark, wh, _table_feeds(t), None, with_rules=False)
+    return wh.read("meta_watermarks")

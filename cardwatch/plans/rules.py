@@ -144,9 +144,11 @@ def chain_transactions(txns: DataFrame, known_cards: DataFrame, since=config.WAT
     ``known_cards`` holds distinct ``card_key`` values; a semi-join keeps each
     transaction once even when two cards trim to one key.
     """
+    typed = dict(txns.dtypes)[amount_col].startswith("decimal")
+    amt = F.col(amount_col) if typed else clean_amount(amount_col)
     t = _since(txns, since).select(
         "transaction_id", "transaction_date", card_key("card_num").alias("card_key"),
-        clean_amount(amount_col).alias("amt"), "oper_result")
+        amt.alias("amt"), "oper_result")
     return t.join(known_cards, "card_key", "left_semi")
 
 
