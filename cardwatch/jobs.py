@@ -456,3 +456,190 @@ def load_daily_feeds(spark: SparkSession, folder: str) -> DataFrame:
     wh = new_warehouse(spark)
     run_nightly(spark, wh, _table_feeds(t), None, with_rules=False)
     return wh.read("meta_watermarks")
+
+
+# ---------------------------------------------------------------- history dimensions
+
+def _history_over_extracts(spark: SparkSession, extracts: DataFrame, spec: config.HistorySpec,
+                           null_safe: bool = False, close_missing: bool = False) -> DataFrame:
+    """Merge every extract of a table into an empty history dimension, oldest extract first."""
+    from cardwatch.operators.history import scd2_merge
+    from cardwatch.plans.nightly import new_warehouse, stage
+    from cardwatch.sources.tables import extract_dates
+    wh = new_warehouse(spark)
+    dim_name, stg_name = f"dim_{spec.name}", f"stg_{spec.name}"
+    wh.create(dim_name)
+    dim = wh.read(dim_name)
+    for d in extract_dates(extracts):
+        staged = stage(wh, stg_name, extracts.where(F.col("snapshot_date") == F.lit(d)))
+        dim = wh.replace(dim_name, scd2_merge(dim, staged, spec, null_safe=null_safe,
+                                              close_missing=close_missing, snapshot_date=d))
+    return dim
+
+
+def scd2_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 2 history of clients from every client extract, in date order."""
+    return _history_over_extracts(spark, InputTables(spark, folder).client_snapshot, config.CLIENTS)
+
+
+def scd2_merge_null_safe(spark: SparkSession, folder: str) -> DataFrame:
+    """Client history where a change to or from NULL opens a new version."""
+    return _history_over_extracts(spark, InputTables(spark, folder).client_snapshot, config.CLIENTS,
+                                  null_safe=True)
+
+
+def scd2_merge_close_missing(spark: SparkSession, folder: str) -> DataFrame:
+    """Client history that closes the version of a client who left the extract."""
+    return _history_over_extracts(spark, InputTables(spark, folder).client_snapshot, config.CLIENTS,
+                                  close_missing=True)
+
+
+def scd2_accounts_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 2 history of accounts from every account extract, in date order."""
+    return _history_over_extracts(spark, InputTables(spark, folder).account_snapshot, config.ACCOUNTS)
+
+
+def scd2_cards_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 2 history of cards from every card extract, in date order."""
+    return _history_over_extracts(spark, InputTables(spark, folder).card_snapshot, config.CARDS)
+
+
+def filter_current_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Current versions of the client history."""
+    return scd2_merge(spark, folder).where(~F.col("deleted_flg"))
+
+
+def scd2_terminals_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 2 history of terminals from the daily terminal files, in file-date order."""
+    from cardwatch.plans.nightly import merge_terminals, new_warehouse, stage_terminals
+    from cardwatch.sources.tables import file_dates
+    feed = InputTables(spark, folder).terminal_feed
+    wh = new_warehouse(spark)
+    wh.create("dim_terminals")
+    for d in file_dates(feed):
+        merge_terminals(wh, stage_terminals(wh, feed.where(date_from_name(F.col("source_file")) == F.lit(d))))
+    return wh.read("dim_terminals")
+
+
+def load_bank_dimensions(spark: SparkSession, folder: str) -> DataFrame:
+    """The three bank histories, loaded one extract date after another, tagged by dimension."""
+    from cardwatch.plans import nightly
+    from cardwatch.sources.tables import extract_dates
+    t = InputTables(spark, folder)
+    tables = {"clients": t.client_snapshot, "accounts": t.account_snapshot, "cards": t.card_snapshot}
+    wh = nightly.new_warehouse(spark)
+    wh.create("dim_clients", "dim_accounts", "dim_cards", "meta_watermarks")
+    dates = sorted(set().union(*[set(extract_dates(df)) for df in tables.values()]))
+    for d in dates:
+        bank = {name: df.where(F.col("snapshot_date") == F.lit(d)) for name, df in tables.items()}
+        nightly.load_bank_dimensions(wh, bank, snapshot_date=d)
+    parts = [("clients", "dim_clients", "client_id"), ("accounts", "dim_accounts", "account_num"),
+             ("cards", "dim_cards", "cards_num")]
+    out = None
+    for tag, name, key in parts:
+        part = wh.read(name).select(F.lit(tag).alias("dim"), F.col(key).alias("bkey"),
+                                    "effective_from", "effective_to", "deleted_flg")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# ---------------------------------------------------------------- facts, sinks and watermarks
+
+def fact_append_new(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert-if-absent load of every transaction file into the transaction facts."""
+    from cardwatch.plans.nightly import load_transactions, new_warehouse, stage_transactions
+    wh = new_warehouse(spark)
+    wh.create("fact_transactions")
+    load_transactions(wh, stage_transactions(wh, InputTables(spark, folder).txn_feed))
+    return wh.read("fact_transactions").drop("trans_day")
+
+
+def fact_blacklist_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert-if-absent load of every blacklist file into the blacklist facts."""
+    from cardwatch.plans.nightly import load_blacklist, new_warehouse, stage_blacklist
+    wh = new_warehouse(spark)
+    wh.create("fact_blacklist")
+    load_blacklist(wh, stage_blacklist(wh, InputTables(spark, folder).blacklist_feed))
+    return wh.read("fact_blacklist")
+
+
+def _files_in_order(feed: DataFrame) -> list:
+    """(business_date, file name) of a feed's files, oldest first."""
+    rows = feed.select("source_file").distinct().select(
+        date_from_name(F.col("source_file")).alias("d"), "source_file").orderBy("d").collect()
+    return [(r["d"], r["source_file"]) for r in rows]
+
+
+def sink_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Each transaction file's typed rows appended by column name; an empty batch adds nothing."""
+    from cardwatch.plans.nightly import new_warehouse
+    feed = InputTables(spark, folder).txn_feed
+    wh = new_warehouse(spark)
+    wh.create("sink_transactions")
+    typed = feed.select(*[F.col(s).alias(d) for s, d in config.TRANSACTION_MAPPING.items()],
+                        "source_file").withColumn("amt", clean_amount("amt"))
+    wh.append("sink_transactions", typed.limit(0), skip_empty=True)
+    for _, name in _files_in_order(feed):
+        batch = typed.where(F.col("source_file") == name).drop("source_file")
+        # Columns are bound by name, whatever order the batch has them in.
+        wh.append("sink_transactions", batch.select(*reversed(batch.columns)), skip_empty=True)
+    return wh.read("sink_transactions")
+
+
+def sink_staging_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    """The transaction staging table after refilling it with each file in turn."""
+    from cardwatch.operators.prepare import validated_transactions
+    from cardwatch.plans.nightly import new_warehouse
+    feed = InputTables(spark, folder).txn_feed
+    wh = new_warehouse(spark)
+    wh.create("stg_transactions")
+    for _, name in _files_in_order(feed):
+        wh.replace("stg_transactions", validated_transactions(feed.where(F.col("source_file") == name)))
+    return wh.read("stg_transactions")
+
+
+def sink_fraud_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report after appending all rules' hits twice, on two run dates: the second adds nothing."""
+    from cardwatch.plans.nightly import new_warehouse
+    from cardwatch.plans.warehouse import new_report_rows
+    wh = new_warehouse(spark)
+    wh.create("rep_fraud")
+    hits = fraud_report_all_rules(spark, folder).checkpoint()
+    for run_date in (config.DEFAULT_REPORT_DT, config.DEFAULT_REPORT_DT + _dt.timedelta(days=1)):
+        wh.append("rep_fraud", new_report_rows(hits, wh.read("rep_fraud"), run_date))
+    return _report(wh)
+
+
+def watermark_advance(spark: SparkSession, folder: str) -> DataFrame:
+    """The transactions watermark after each file's facts are stored, file by file."""
+    from cardwatch.plans.nightly import load_transactions, new_warehouse, stage_transactions
+    from cardwatch.plans.warehouse import advance_watermark
+    feed = InputTables(spark, folder).txn_feed
+    wh = new_warehouse(spark)
+    wh.create("fact_transactions", "meta_watermarks")
+    steps = []
+    for step, (d, name) in enumerate(_files_in_order(feed), start=1):
+        load_transactions(wh, stage_transactions(wh, feed.where(F.col("source_file") == name)))
+        wh.replace("meta_watermarks", advance_watermark(wh.read("meta_watermarks"),
+                                                        config.FEED_TRANSACTIONS, d))
+        steps.append((step, d, wh.watermark(config.FEED_TRANSACTIONS)))
+    return spark.createDataFrame(steps, "step bigint, business_date date, max_update_dt timestamp_ntz")
+
+
+def max_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """The transactions watermark after every file is loaded: the latest file date at midnight."""
+    feed = InputTables(spark, folder).txn_feed
+    latest = feed.agg(F.max(date_from_name(F.col("source_file"))).alias("d"))
+    return latest.select(F.lit(config.FEED_TRANSACTIONS).alias("table_name"),
+                         midnight("d").alias("max_update_dt"))
+
+
+def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Bad transaction rows set aside with a reason; good rows go on to staging."""
+    from cardwatch.plans.nightly import new_warehouse, stage_transactions
+    feed = InputTables(spark, folder).txn_feed
+    wh = new_warehouse(spark)
+    wh.create("quarantine_transactions")
+    wh.append("quarantine_transactions", prepare.quarantine_rows(feed))
+    stage_transactions(wh, prepare.good_rows(feed))
+    return wh.read("quarantine_transactions")

@@ -48,8 +48,7 @@ cities AS (
 
 _REPORT_DT = "TIMESTAMP '2026-03-29 00:00:00'"
 
-FRAUD_PASSPORT_SQL = f"""
-WITH {_BASE}
+_PASSPORT = f"""
 SELECT t.transaction_date AS event_dt, o.passport_num AS passport, o.fio, o.phone,
        'Заблокированный или просроченный паспорт' AS event_type, {_REPORT_DT} AS report_dt
 FROM tx t JOIN owners o ON trim(t.card_num) = o.card_key
@@ -58,29 +57,22 @@ WHERE CAST(bl.date AS TIMESTAMP) <= t.transaction_date
    OR CAST(o.passport_valid_to AS TIMESTAMP) <= t.transaction_date
 """
 
-FRAUD_INVALID_CONTRACT_SQL = f"""
-WITH {_BASE}
+_INVALID_CONTRACT = f"""
 SELECT t.transaction_date AS event_dt, o.passport_num AS passport, o.fio, o.phone,
        'Недействующий договор' AS event_type, {_REPORT_DT} AS report_dt
 FROM tx t JOIN owners o ON trim(t.card_num) = o.card_key
 WHERE CAST(o.valid_to AS TIMESTAMP) <= t.transaction_date
 """
 
-FRAUD_INVALID_CONTRACT_THROUGH_LAST_DAY_SQL = f"""
-WITH {_BASE}
-SELECT t.transaction_date AS event_dt, o.passport_num AS passport, o.fio, o.phone,
-       'Недействующий договор' AS event_type, {_REPORT_DT} AS report_dt
-FROM tx t JOIN owners o ON trim(t.card_num) = o.card_key
-WHERE CAST(t.transaction_date AS DATE) > o.valid_to
-"""
-
-FRAUD_DIFFERENT_CITIES_SQL = f"""
-WITH {_BASE},
+_LOCATED = """
 located AS (
   SELECT t.transaction_id, t.transaction_date, o.passport_num, o.fio, o.phone, c.terminal_city
   FROM tx t JOIN owners o ON trim(t.card_num) = o.card_key JOIN cities c ON c.terminal_id = t.terminal
   WHERE o.passport_num IS NOT NULL AND c.terminal_city IS NOT NULL
 )
+"""
+
+_DIFFERENT_CITIES = f"""
 SELECT DISTINCT a.transaction_date AS event_dt, a.passport_num AS passport, a.fio, a.phone,
        'Операции в разных городах за короткое время' AS event_type, {_REPORT_DT} AS report_dt
 FROM located a JOIN located b
@@ -88,6 +80,46 @@ FROM located a JOIN located b
  AND abs(epoch_us(a.transaction_date) - epoch_us(b.transaction_date)) <= 3600000000
 """
 
+FRAUD_PASSPORT_SQL = f"WITH {_BASE} {_PASSPORT}"
+
+FRAUD_PASSPORT_INCLUDE_UNLISTED_EXPIRED_SQL = f"""
+WITH {_BASE}
+{_PASSPORT}
+UNION ALL
+SELECT t.transaction_date, o.passport_num, o.fio, o.phone,
+       'Заблокированный или просроченный паспорт', {_REPORT_DT}
+FROM tx t JOIN owners o ON trim(t.card_num) = o.card_key
+WHERE CAST(o.passport_valid_to AS TIMESTAMP) <= t.transaction_date
+  AND o.passport_num NOT IN (SELECT passport FROM bl WHERE passport IS NOT NULL)
+"""
+
+FRAUD_PASSPORT_ONE_ROW_PER_TRANSACTION_SQL = f"""
+WITH {_BASE}
+SELECT event_dt, passport, fio, phone, event_type, report_dt FROM (
+  SELECT t.transaction_id, t.transaction_date AS event_dt, o.passport_num AS passport, o.fio, o.phone,
+         'Заблокированный или просроченный паспорт' AS event_type, {_REPORT_DT} AS report_dt,
+         row_number() OVER (PARTITION BY t.transaction_id) AS r
+  FROM tx t JOIN owners o ON trim(t.card_num) = o.card_key
+  JOIN bl ON bl.passport = o.passport_num
+  WHERE CAST(bl.date AS TIMESTAMP) <= t.transaction_date
+     OR CAST(o.passport_valid_to AS TIMESTAMP) <= t.transaction_date
+) WHERE r = 1
+"""
+
+DISTINCT_HITS_SQL = f"WITH {_BASE} SELECT DISTINCT * FROM ({_PASSPORT})"
+
+FRAUD_INVALID_CONTRACT_SQL = f"WITH {_BASE} {_INVALID_CONTRACT}"
+
+FRAUD_INVALID_CONTRACT_THROUGH_LAST_DAY_SQL = f"""
+WITH {_BASE}
+SELECT t.transaction_date AS event_dt, o.passport_num AS passport, o.fio, o.phone,
+       'Недействующий договор' AS event_type, {_REPORT_DT} AS report_dt
+FROM tx t JOIN owners o ON trim(t.card_num) = o.card_key
+WHERE CAST(t.transaction_date AS DATE) > o.valid_to
+"""
+
+FRAUD_DIFFERENT_CITIES_SQL = f"WITH {_BASE}, {_LOCATED} {_DIFFERENT_CITIES}"
+
 # Chains by recursion: every row starts a chain, extended one row at a time.
 _CHAINS = """
 ordered AS (
@@ -113,18 +145,48 @@ best AS (
 )
 """
 
-FRAUD_AMOUNT_GUESSING_SQL = f"""
-WITH RECURSIVE {_BASE}, {_CHAINS},
+_FLAGGED = """
 flagged AS (
   SELECT DISTINCT o.card_key, o.transaction_id, o.transaction_date
   FROM best b JOIN ordered o ON o.card_key = b.card_key AND o.rn BETWEEN b.start_rn AND b.end_rn
   WHERE o.oper_result = 'REJECT' OR o.rn = b.end_rn
 )
+"""
+
+_AMOUNT_GUESSING = f"""
 SELECT f.transaction_date AS event_dt, ow.passport_num AS passport, ow.fio, ow.phone,
        'Попытка подбора суммы' AS event_type, {_REPORT_DT} AS report_dt
 FROM flagged f JOIN owners ow ON ow.card_key = f.card_key
 """
 
+FRAUD_AMOUNT_GUESSING_SQL = f"WITH RECURSIVE {_BASE}, {_CHAINS}, {_FLAGGED} {_AMOUNT_GUESSING}"
+
+SORT_HITS_BY_TIME_SQL = f"""
+WITH RECURSIVE {_BASE}, {_CHAINS}, {_FLAGGED}, hits AS ({_AMOUNT_GUESSING})
+SELECT *, CAST(rank() OVER (ORDER BY event_dt) AS BIGINT) AS time_rank FROM hits
+"""
+
+_ALL_RULES = f"""
+WITH RECURSIVE {_BASE}, {_CHAINS}, {_FLAGGED}, {_LOCATED},
+hits AS (
+  {_PASSPORT}
+  UNION ALL ({_INVALID_CONTRACT})
+  UNION ALL ({_DIFFERENT_CITIES})
+  UNION ALL ({_AMOUNT_GUESSING})
+)
+"""
+
+FRAUD_REPORT_ALL_RULES_SQL = f"{_ALL_RULES} SELECT * FROM hits"
+
+SINK_FRAUD_REPORT_SQL = FRAUD_REPORT_ALL_RULES_SQL
+
+FRAUD_HITS_BY_RULE_AND_DAY_SQL = f"""
+{_ALL_RULES}
+SELECT event_type, CAST(event_dt AS DATE) AS event_date, CAST(count(*) AS BIGINT) AS hits,
+       CAST(count(DISTINCT passport) AS BIGINT) AS people
+FROM hits GROUP BY 1, 2
+"""
+
 CHAIN_COUNTERS_SQL = f"""
 WITH RECURSIVE {_BASE}, {_CHAINS}
 SELECT c.card_key, c.start_id, c.end_id, CAST(c.len AS BIGINT) AS chain_length,

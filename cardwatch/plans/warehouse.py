@@ -55,11 +55,14 @@ SCHEMAS = {
                  "report_dt timestamp_ntz, event_day date",
     "meta_watermarks": "table_name string, max_update_dt timestamp_ntz",
     "meta_ledger": "file_name string, feed string, business_date date, run_no bigint",
+    "quarantine_transactions": "transaction_id string, source_file string, reason string",
+    "sink_transactions": "trans_id string, trans_date timestamp_ntz, card_num string, oper_type string, "
+                         "amt decimal(18,2), oper_result string, terminal string",
     "lk_owners": "card_key string, card_num string, account string, client_id string, valid_to date, "
                  "passport_num string, passport_valid_to date, fio string, phone string",
 }
 APPENDED = {"fact_transactions": ["trans_day"], "fact_blacklist": [], "rep_fraud": ["event_day"],
-            "meta_ledger": []}
+            "meta_ledger": [], "quarantine_transactions": [], "sink_transactions": []}
 REPLACED = [n for n in SCHEMAS if n not in APPENDED]
 
 
@@ -114,17 +117,8 @@ class Warehouse:
 
         The tables are independent, so they are written by concurrent jobs.
         """
-        def create(name):
-            empty = self.spark.createDataFrame([], SCHEMAS[name])
-            if name == "meta_watermarks":
-                empty = seed_watermarks(self.spark)
-            if name in APPENDED:
-                empty.write.mode("append").partitionBy(*APPENDED[name]).parquet(self.path(name))
-            else:
-                self.replace(name, empty)
-
         missing = [n for n in SCHEMAS if not self.exists(n)]
-        run_concurrently([lambda n=n: create(n) for n in missing])
+        run_concurrently([lambda n=n: self.create(n) for n in missing])
 
     def read(self, name: str) -> DataFrame:
         schema = SCHEMAS[name]
@@ -168,11 +162,30 @@ class Warehouse:
             self._fs.rename(self._Path(path), self._Path(f"{self.path(name)}/v={nxt}"))
             self._published(name, nxt)
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append rows to an appended table (callers pass only rows that are new)."""
+    def append(self, name: str, df: DataFrame, skip_empty: bool = False) -> None:
+        """Append rows to an appended table, binding columns by name.
+
+        Callers pass only rows that are new. With ``skip_empty`` an empty batch
+        writes nothing at all.
+        """
         cols = [c.split(" ")[0] for c in SCHEMAS[name].split(", ")]
+        if skip_empty and df.isEmpty():
+            return
         df.select(*cols).write.mode("append").partitionBy(*APPENDED[name]).parquet(self.path(name))
 
+    def create(self, *names: str) -> None:
+        """Create the named tables if they are missing: empty, or seeded for the watermarks."""
+        for name in names:
+            if self.exists(name):
+                continue
+            empty = self.spark.createDataFrame([], SCHEMAS[name])
+            if name == "meta_watermarks":
+                empty = seed_watermarks(self.spark)
+            if name in APPENDED:
+                empty.write.mode("append").partitionBy(*APPENDED[name]).parquet(self.path(name))
+            else:
+                self.replace(name, empty)
+
     # -------------------------------------------------------------- typed accessors
 
     def transactions_since(self, since: _dt.datetime | None) -> DataFrame:
