@@ -28,6 +28,7 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict:
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
         "spark.sql.parquet.aggregatePushdown": "true",
     }
 
