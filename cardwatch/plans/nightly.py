@@ -189,10 +189,8 @@ def day_hits(wh: Warehouse, owners: DataFrame, known: DataFrame, since: _dt.date
     return hits, min(city_since, chain_since)
 
 
-def process_day(wh: Warehouse, feeds, day: _dt.date, files: dict, owners: DataFrame,
-                known: DataFrame, report_dt: _dt.datetime, run_no: int, lookback: bool = False,
-                with_rules: bool = True, tuning: config.Tuning = config.DEFAULT_TUNING) -> None:
-    """Load one business date's files and report its fraud. ``files`` maps feed -> file name.
+def load_day(wh: Warehouse, feeds, files: dict) -> None:
+    """Stage and load one business date's files. ``files`` maps feed -> file name.
 
     The three feeds write different tables, so they load concurrently.
     """
@@ -208,14 +206,25 @@ def process_day(wh: Warehouse, feeds, day: _dt.date, files: dict, owners: DataFr
             wh, feeds.rows(config.FEED_TERMINALS, [files[config.FEED_TERMINALS]]))))
     run_concurrently(steps)
 
+
+def since_for(wh: Warehouse, day: _dt.date, has_transactions: bool) -> _dt.datetime:
+    """The rules' since for a date: its midnight when it has a transactions file, else the watermark."""
+    if has_transactions:
+        return _dt.datetime.combine(day, _dt.time())
+    return wh.watermark(config.FEED_TRANSACTIONS) or config.WATERMARK_SEED
+
+
+def report_day(wh: Warehouse, owners: DataFrame, known: DataFrame, since: _dt.datetime,
+               report_dt: _dt.datetime, lookback: bool = False,
+               tuning: config.Tuning = config.DEFAULT_TUNING) -> None:
+    """Run the rules over the warehouse as loaded and append the rows not yet reported."""
+    hits, earliest = day_hits(wh, owners, known, since, report_dt, lookback, tuning)
+    wh.append("rep_fraud", new_report_rows(hits, wh.read("rep_fraud"), report_dt, earliest))
+
+
+def close_day(wh: Warehouse, day: _dt.date, files: dict, run_no: int) -> None:
+    """Store the day's feed watermarks and record its files in the ledger (both after its facts)."""
     meta = wh.read("meta_watermarks")
-    if config.FEED_TRANSACTIONS in files:
-        since = _dt.datetime.combine(day, _dt.time())
-    else:
-        since = wh.watermark(config.FEED_TRANSACTIONS) or config.WATERMARK_SEED
-    if with_rules:
-        hits, earliest = day_hits(wh, owners, known, since, report_dt, lookback, tuning)
-        wh.append("rep_fraud", new_report_rows(hits, wh.read("rep_fraud"), report_dt, earliest))
     for feed in files:
         meta = advance_watermark(meta, feed, day)
     ledger = wh.spark.createDataFrame(
@@ -226,6 +235,23 @@ def process_day(wh: Warehouse, feeds, day: _dt.date, files: dict, owners: DataFr
                       lambda: wh.append("meta_ledger", new_files)])
 
 
+def process_day(wh: Warehouse, feeds, day: _dt.date, files: dict, owners: DataFrame,
+                known: DataFrame, report_dt: _dt.datetime, run_no: int, lookback: bool = False,
+                with_rules: bool = True, tuning: config.Tuning = config.DEFAULT_TUNING) -> None:
+    """Load one business date's files, report its fraud, then store watermarks and ledger."""
+    load_day(wh, feeds, files)
+    if with_rules:
+        since = since_for(wh, day, config.FEED_TRANSACTIONS in files)
+        report_day(wh, owners, known, since, report_dt, lookback, tuning)
+    close_day(wh, day, files, run_no)
+
+
+def current_card_keys(wh: Warehouse) -> DataFrame:
+    """Trimmed numbers of the cards currently known to the bank."""
+    cards = wh.read("dim_cards").where(~F.col("deleted_flg")).select(F.col("cards_num").alias("card_num"))
+    return known_card_keys(cards)
+
+
 # ---------------------------------------------------------------- whole run
 
 def run_nightly(spark: SparkSession, wh: Warehouse, feeds, bank: dict | None,
@@ -241,8 +267,7 @@ def run_nightly(spark: SparkSession, wh: Warehouse, feeds, bank: dict | None,
     if bank is not None:
         load_bank_dimensions(wh, bank)
     owners = owner_lookup(wh)
-    cards = wh.read("dim_cards").where(~F.col("deleted_flg")).select(F.col("cards_num").alias("card_num"))
-    known = known_card_keys(cards)
+    known = current_card_keys(wh)
     ledger = wh.read("meta_ledger")
     run_no = (ledger.agg(F.max("run_no")).first()[0] or 0) + 1
     todo = pending_files(feeds, ledger)

@@ -58,11 +58,19 @@ SCHEMAS = {
     "quarantine_transactions": "transaction_id string, source_file string, reason string",
     "sink_transactions": "trans_id string, trans_date timestamp_ntz, card_num string, oper_type string, "
                          "amt decimal(18,2), oper_result string, terminal string",
+    "meta_landed": "file_name string, feed string, business_date date, path string",
+    "meta_open_day": "business_date date",
+    "rep_provisional": "event_dt timestamp_ntz, passport string, fio string, phone string, "
+                       "event_type string, report_dt timestamp_ntz, event_day date",
+    "stream_chain_flags": "card_key string, transaction_id string, transaction_date timestamp_ntz",
+    "stream_city_hits": "event_dt timestamp_ntz, passport string, fio string, phone string, "
+                        "event_type string, report_dt timestamp_ntz",
     "lk_owners": "card_key string, card_num string, account string, client_id string, valid_to date, "
                  "passport_num string, passport_valid_to date, fio string, phone string",
 }
 APPENDED = {"fact_transactions": ["trans_day"], "fact_blacklist": [], "rep_fraud": ["event_day"],
-            "meta_ledger": [], "quarantine_transactions": [], "sink_transactions": []}
+            "meta_ledger": [], "quarantine_transactions": [], "sink_transactions": [],
+            "meta_landed": [], "stream_city_hits": []}
 REPLACED = [n for n in SCHEMAS if n not in APPENDED]
 
 

@@ -8,6 +8,7 @@ the session; only a local session without it gets a folder of its own.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,3 +56,44 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared folder for one run's tables."""
     return f"{shared_dir(spark)}/cardwatch-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED = set()
+_SHIP_LOCK = threading.Lock()
+
+
+def ship_package(spark: SparkSession, package) -> None:
+    """Make a Python package importable by the executors' Python workers.
+
+    Zips the package and hands it to ``SparkContext.addPyFile``, which copies
+    it to every executor. Only code that runs Python on executors needs it;
+    a package already installed on the cluster makes it a no-op in effect.
+    """
+    import os
+    import zipfile
+
+    name = package.__name__
+    key = (id(spark.sparkContext), name)
+    with _SHIP_LOCK:
+        if key in _SHIPPED:
+            return
+        _ship(spark, package, name)
+        _SHIPPED.add(key)
+
+
+def _ship(spark: SparkSession, package, name: str) -> None:
+    import os
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    base = os.path.dirname(root)
+    out = os.path.join(tempfile.mkdtemp(prefix="code-"), f"{name.replace('.', '_')}.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(root):
+            if "__pycache__" in folder:
+                continue
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    z.write(full, os.path.relpath(full, base))
+    spark.sparkContext.addPyFile(out)

@@ -45,11 +45,12 @@ def latest_date(df: DataFrame, date_col: str = "snapshot_date"):
 def latest_extract(df: DataFrame, date_col: str = "snapshot_date", drop: bool = True) -> DataFrame:
     """Rows of the latest extract: the source table as it stands now.
 
-    The date is resolved first and applied as a literal, so the filter reaches
-    the scan (row-group skipping, or partition pruning on a date-partitioned table).
+    The latest date is a scalar subquery of the same query, so nothing runs
+    while the plan is built, and its value still reaches the scan as a pushed
+    filter (row-group skipping, or partition pruning on a date-partitioned table).
     """
-    latest = latest_date(df, date_col)
-    out = df.where(F.col(date_col) == F.lit(latest)) if latest is not None else df.limit(0)
+    latest = df.select(F.max(date_col)).scalar()
+    out = df.where(F.col(date_col) == latest)
     return out.drop(date_col) if drop else out
 
 
