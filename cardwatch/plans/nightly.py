@@ -143,22 +143,26 @@ def stage_terminals(wh: Warehouse, rows: DataFrame, name_col: str = "source_file
     return stage(wh, "stg_terminals", add_file_date(rows, name_col))
 
 
-def load_transactions(wh: Warehouse, staged: DataFrame) -> None:
-    """Append staged transactions that are not already facts; a changed fact stops the load."""
+def load_transactions(wh: Warehouse, staged: DataFrame, file_date: _dt.date | None = None) -> None:
+    """Append staged transactions that are not already facts; a changed fact stops the load.
+
+    New facts record ``file_date``, the date of the file that first brought them.
+    """
     batch = staged.select(*[F.col(s).alias(d) for s, d in config.TRANSACTION_MAPPING.items()])
     keys = batch.select("trans_id")
     facts = wh.read("fact_transactions").join(keys, "trans_id", "left_semi")
     new = insert_if_absent(facts, batch, "trans_id", list(config.TRANSACTION_MAPPING.values()))
-    wh.append("fact_transactions", new.withColumn("trans_day", F.to_date("trans_date")))
+    wh.append("fact_transactions", new.withColumn("trans_day", F.to_date("trans_date"))
+              .withColumn("file_date", F.lit(file_date).cast("date")))
 
 
-def load_blacklist(wh: Warehouse, staged: DataFrame) -> None:
-    """Append staged blacklist entries that are not already facts."""
+def load_blacklist(wh: Warehouse, staged: DataFrame, file_date: _dt.date | None = None) -> None:
+    """Append staged blacklist entries that are not already facts, with the loading file's date."""
     batch = staged.select(F.col("passport").alias("passport_num"), F.col("date").alias("entry_dt")) \
         .distinct()
-    wh.append("fact_blacklist", insert_if_absent(wh.read("fact_blacklist"), batch,
-                                                 ["passport_num", "entry_dt"],
-                                                 ["passport_num", "entry_dt"]))
+    new = insert_if_absent(wh.read("fact_blacklist"), batch, ["passport_num", "entry_dt"],
+                           ["passport_num", "entry_dt"])
+    wh.append("fact_blacklist", new.withColumn("file_date", F.lit(file_date).cast("date")))
 
 
 def merge_terminals(wh: Warehouse, staged: DataFrame) -> None:
@@ -189,7 +193,7 @@ def day_hits(wh: Warehouse, owners: DataFrame, known: DataFrame, since: _dt.date
     return hits, min(city_since, chain_since)
 
 
-def load_day(wh: Warehouse, feeds, files: dict) -> None:
+def load_day(wh: Warehouse, feeds, files: dict, day: _dt.date | None = None) -> None:
     """Stage and load one business date's files. ``files`` maps feed -> file name.
 
     The three feeds write different tables, so they load concurrently.
@@ -197,10 +201,10 @@ def load_day(wh: Warehouse, feeds, files: dict) -> None:
     steps = []
     if config.FEED_TRANSACTIONS in files:
         steps.append(lambda: load_transactions(wh, stage_transactions(
-            wh, feeds.rows(config.FEED_TRANSACTIONS, [files[config.FEED_TRANSACTIONS]]))))
+            wh, feeds.rows(config.FEED_TRANSACTIONS, [files[config.FEED_TRANSACTIONS]])), day))
     if config.FEED_BLACKLIST in files:
         steps.append(lambda: load_blacklist(wh, stage_blacklist(
-            wh, feeds.rows(config.FEED_BLACKLIST, [files[config.FEED_BLACKLIST]]))))
+            wh, feeds.rows(config.FEED_BLACKLIST, [files[config.FEED_BLACKLIST]])), day))
     if config.FEED_TERMINALS in files:
         steps.append(lambda: merge_terminals(wh, stage_terminals(
             wh, feeds.rows(config.FEED_TERMINALS, [files[config.FEED_TERMINALS]]))))
@@ -239,7 +243,7 @@ def process_day(wh: Warehouse, feeds, day: _dt.date, files: dict, owners: DataFr
                 known: DataFrame, report_dt: _dt.datetime, run_no: int, lookback: bool = False,
                 with_rules: bool = True, tuning: config.Tuning = config.DEFAULT_TUNING) -> None:
     """Load one business date's files, report its fraud, then store watermarks and ledger."""
-    load_day(wh, feeds, files)
+    load_day(wh, feeds, files, day)
     if with_rules:
         since = since_for(wh, day, config.FEED_TRANSACTIONS in files)
         report_day(wh, owners, known, since, report_dt, lookback, tuning)
@@ -276,11 +280,44 @@ def run_nightly(spark: SparkSession, wh: Warehouse, feeds, bank: dict | None,
         days.setdefault(d, {})[feed] = name
     for day in sorted(days):
         files = {f: days[day][f] for f in config.FEED_ORDER if f in days[day]}
-        process_day(wh, feeds, day, files, owners, known, report_dt, run_no, lookback, with_rules,
-                    tuning)
+        load_day(wh, feeds, files, day)
+        close_day(wh, day, files, run_no)
+    if with_rules:
+        report_backlog(wh, owners, known, report_dt, lookback, tuning)
     return len(days)
 
 
+def report_backlog(wh: Warehouse, owners: DataFrame, known: DataFrame, report_dt: _dt.datetime,
+                   lookback: bool = False, tuning: config.Tuning = config.DEFAULT_TUNING) -> None:
+    """Report every loaded business date not yet reported, in one pass, then mark them reported.
+
+    Each date is judged as its own night would have judged it (see
+    :mod:`cardwatch.plans.backlog`). The dates are marked after their rows are
+    appended, so a run that dies in between reports them again, adding nothing.
+    """
+    from cardwatch.plans import backlog
+
+    ledger = wh.read("meta_ledger").select("business_date", "feed").distinct().collect()
+    reported = {r[0] for r in wh.read("meta_reported").collect()}
+    loaded = sorted({r[0] for r in ledger})
+    txn_days = {r[0] for r in ledger if r[1] == config.FEED_TRANSACTIONS}
+    todo = [d for d in loaded if d not in reported]
+    if not todo:
+        return
+    before = [d for d in txn_days if d < todo[0]]
+    start = _dt.datetime.combine(max(before), _dt.time()) if before else config.WATERMARK_SEED
+    dates = backlog.report_dates(todo, txn_days, start, lookback)
+    earliest = min(r.earliest for r in dates)
+    facts = wh.transactions_since(earliest).select(
+        *[F.col(d).alias(s) for s, d in config.TRANSACTION_MAPPING.items()], "file_date")
+    blacklist = wh.read("fact_blacklist").select(F.col("passport_num").alias("passport"),
+                                                 F.col("entry_dt").alias("date"), "file_date")
+    hits = backlog.backlog_hits(facts, owners, known, blacklist, wh.read("dim_terminals"), dates,
+                                report_dt, tuning)
+    wh.append("rep_fraud", backlog.rows_to_add(hits, wh.read("rep_fraud"), report_dt, earliest))
+    wh.append("meta_reported", wh.spark.createDataFrame([(d,) for d in todo], "business_date date"))
+
+
 def new_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
     """A warehouse under ``root``, or under a fresh folder in the session's shared folder."""
     from cardwatch.session import shared_dir

@@ -49,8 +49,9 @@ SCHEMAS = {
     "dim_cards": "cards_num string, account_num string, effective_from date, effective_to date, "
                  "deleted_flg boolean",
     "fact_transactions": "trans_id string, trans_date timestamp_ntz, card_num string, oper_type string, "
-                         "amt decimal(18,2), oper_result string, terminal string, trans_day date",
-    "fact_blacklist": "passport_num string, entry_dt date",
+                         "amt decimal(18,2), oper_result string, terminal string, file_date date, "
+                         "trans_day date",
+    "fact_blacklist": "passport_num string, entry_dt date, file_date date",
     "rep_fraud": "event_dt timestamp_ntz, passport string, fio string, phone string, event_type string, "
                  "report_dt timestamp_ntz, event_day date",
     "meta_watermarks": "table_name string, max_update_dt timestamp_ntz",
@@ -58,6 +59,7 @@ SCHEMAS = {
     "quarantine_transactions": "transaction_id string, source_file string, reason string",
     "sink_transactions": "trans_id string, trans_date timestamp_ntz, card_num string, oper_type string, "
                          "amt decimal(18,2), oper_result string, terminal string",
+    "meta_reported": "business_date date",
     "meta_landed": "file_name string, feed string, business_date date, path string",
     "meta_open_day": "business_date date",
     "rep_provisional": "event_dt timestamp_ntz, passport string, fio string, phone string, "
@@ -70,7 +72,7 @@ SCHEMAS = {
 }
 APPENDED = {"fact_transactions": ["trans_day"], "fact_blacklist": [], "rep_fraud": ["event_day"],
             "meta_ledger": [], "quarantine_transactions": [], "sink_transactions": [],
-            "meta_landed": [], "stream_city_hits": []}
+            "meta_landed": [], "stream_city_hits": [], "meta_reported": []}
 REPLACED = [n for n in SCHEMAS if n not in APPENDED]
 
 
