@@ -643,3 +643,20 @@ def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     wh.append("quarantine_transactions", prepare.quarantine_rows(feed))
     stage_transactions(wh, prepare.good_rows(feed))
     return wh.read("quarantine_transactions")
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per transactions file: rows, rows dated before the file's date, and the largest delay in days.
+
+    The nightly rules report only transactions at or after the file's date, so
+    late rows are loaded but never reported as fraud on their own; this shows
+    how many there are.
+    """
+    feed = InputTables(spark, folder).txn_feed
+    d = feed.select(date_from_name(F.col("source_file")).alias("business_date"),
+                    F.to_date("transaction_date").alias("_own"))
+    late = F.col("_own") < F.col("business_date")
+    return d.groupBy("business_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"),
+        F.coalesce(F.max(F.when(late, F.datediff("business_date", "_own"))), F.lit(0))
+        .cast("int").alias("max_days_late"))

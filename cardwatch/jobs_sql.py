@@ -319,3 +319,13 @@ r AS (
 SELECT transaction_id, source_file, reason FROM (SELECT transaction_id, source_file, unnest(reasons) AS reason FROM r)
 WHERE reason IS NOT NULL
 """
+
+LATE_ARRIVALS_SQL = f"""
+SELECT business_date, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE own < business_date) AS BIGINT) AS late_rows,
+       CAST(coalesce(max(CASE WHEN own < business_date THEN date_diff('day', own, business_date) END), 0)
+            AS INTEGER) AS max_days_late
+FROM (SELECT {_FILE_DATE.format(c='source_file')} AS business_date, CAST(transaction_date AS DATE) AS own
+      FROM txn_feed)
+GROUP BY business_date
+"""
