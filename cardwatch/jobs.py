@@ -551,7 +551,7 @@ def fact_append_new(spark: SparkSession, folder: str) -> DataFrame:
     wh = new_warehouse(spark)
     wh.create("fact_transactions")
     load_transactions(wh, stage_transactions(wh, InputTables(spark, folder).txn_feed))
-    return wh.read("fact_transactions").drop("trans_day")
+    return wh.read("fact_transactions").select(*config.TRANSACTION_MAPPING.values())
 
 
 def fact_blacklist_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -560,7 +560,7 @@ def fact_blacklist_load(spark: SparkSession, folder: str) -> DataFrame:
     wh = new_warehouse(spark)
     wh.create("fact_blacklist")
     load_blacklist(wh, stage_blacklist(wh, InputTables(spark, folder).blacklist_feed))
-    return wh.read("fact_blacklist")
+    return wh.read("fact_blacklist").select("passport_num", "entry_dt")
 
 
 def _files_in_order(feed: DataFrame) -> list:

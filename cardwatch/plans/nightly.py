@@ -149,9 +149,8 @@ def load_transactions(wh: Warehouse, staged: DataFrame, file_date: _dt.date | No
     New facts record ``file_date``, the date of the file that first brought them.
     """
     batch = staged.select(*[F.col(s).alias(d) for s, d in config.TRANSACTION_MAPPING.items()])
-    keys = batch.select("trans_id")
-    facts = wh.read("fact_transactions").join(keys, "trans_id", "left_semi")
-    new = insert_if_absent(facts, batch, "trans_id", list(config.TRANSACTION_MAPPING.values()))
+    new = insert_if_absent(wh.read("fact_transactions"), batch, "trans_id",
+                           list(config.TRANSACTION_MAPPING.values()))
     wh.append("fact_transactions", new.withColumn("trans_day", F.to_date("trans_date"))
               .withColumn("file_date", F.lit(file_date).cast("date")))
 
@@ -287,34 +286,50 @@ def run_nightly(spark: SparkSession, wh: Warehouse, feeds, bank: dict | None,
     return len(days)
 
 
-def report_backlog(wh: Warehouse, owners: DataFrame, known: DataFrame, report_dt: _dt.datetime,
-                   lookback: bool = False, tuning: config.Tuning = config.DEFAULT_TUNING) -> None:
-    """Report every loaded business date not yet reported, in one pass, then mark them reported.
-
-    Each date is judged as its own night would have judged it (see
-    :mod:`cardwatch.plans.backlog`). The dates are marked after their rows are
-    appended, so a run that dies in between reports them again, adding nothing.
-    """
+def _report_inputs(wh: Warehouse, days: list, lookback: bool):
+    """The dates to report with their since values, the earliest time they read, facts and blacklist."""
     from cardwatch.plans import backlog
 
     ledger = wh.read("meta_ledger").select("business_date", "feed").distinct().collect()
-    reported = {r[0] for r in wh.read("meta_reported").collect()}
-    loaded = sorted({r[0] for r in ledger})
     txn_days = {r[0] for r in ledger if r[1] == config.FEED_TRANSACTIONS}
-    todo = [d for d in loaded if d not in reported]
-    if not todo:
-        return
-    before = [d for d in txn_days if d < todo[0]]
+    before = [d for d in txn_days if d < days[0]]
     start = _dt.datetime.combine(max(before), _dt.time()) if before else config.WATERMARK_SEED
-    dates = backlog.report_dates(todo, txn_days, start, lookback)
+    dates = backlog.report_dates(days, txn_days, start, lookback)
     earliest = min(r.earliest for r in dates)
     facts = wh.transactions_since(earliest).select(
         *[F.col(d).alias(s) for s, d in config.TRANSACTION_MAPPING.items()], "file_date")
     blacklist = wh.read("fact_blacklist").select(F.col("passport_num").alias("passport"),
                                                  F.col("entry_dt").alias("date"), "file_date")
+    return dates, earliest, facts, blacklist
+
+
+def report_rows_for(wh: Warehouse, owners: DataFrame, known: DataFrame, days: list,
+                    report_dt: _dt.datetime, lookback: bool = False,
+                    tuning: config.Tuning = config.DEFAULT_TUNING) -> DataFrame:
+    """Report rows the given loaded dates add beyond the report, each date judged as of its night."""
+    from cardwatch.plans import backlog
+
+    dates, earliest, facts, blacklist = _report_inputs(wh, sorted(days), lookback)
     hits = backlog.backlog_hits(facts, owners, known, blacklist, wh.read("dim_terminals"), dates,
                                 report_dt, tuning)
-    wh.append("rep_fraud", backlog.rows_to_add(hits, wh.read("rep_fraud"), report_dt, earliest))
+    return backlog.rows_to_add(hits, wh.read("rep_fraud"), report_dt, earliest)
+
+
+def report_backlog(wh: Warehouse, owners: DataFrame, known: DataFrame, report_dt: _dt.datetime,
+                   lookback: bool = False, tuning: config.Tuning = config.DEFAULT_TUNING,
+                   before: _dt.date | None = None) -> None:
+    """Report every loaded business date not yet reported (before ``before``) in one pass.
+
+    Each date is judged as its own night would have judged it (see
+    :mod:`cardwatch.plans.backlog`). The dates are marked after their rows are
+    appended, so a run that dies in between reports them again, adding nothing.
+    """
+    loaded = sorted({r[0] for r in wh.read("meta_ledger").select("business_date").distinct().collect()})
+    reported = {r[0] for r in wh.read("meta_reported").collect()}
+    todo = [d for d in loaded if d not in reported and (before is None or d < before)]
+    if not todo:
+        return
+    wh.append("rep_fraud", report_rows_for(wh, owners, known, todo, report_dt, lookback, tuning))
     wh.append("meta_reported", wh.spark.createDataFrame([(d,) for d in todo], "business_date date"))
 
 

@@ -61,7 +61,6 @@ SCHEMAS = {
                          "amt decimal(18,2), oper_result string, terminal string",
     "meta_reported": "business_date date",
     "meta_landed": "file_name string, feed string, business_date date, path string",
-    "meta_open_day": "business_date date",
     "rep_provisional": "event_dt timestamp_ntz, passport string, fio string, phone string, "
                        "event_type string, report_dt timestamp_ntz, event_day date",
     "stream_chain_flags": "card_key string, transaction_id string, transaction_date timestamp_ntz",
@@ -74,6 +73,10 @@ APPENDED = {"fact_transactions": ["trans_day"], "fact_blacklist": [], "rep_fraud
             "meta_ledger": [], "quarantine_transactions": [], "sink_transactions": [],
             "meta_landed": [], "stream_city_hits": [], "meta_reported": []}
 REPLACED = [n for n in SCHEMAS if n not in APPENDED]
+# Tables of the nightly job (the others serve single jobs and streams).
+NIGHTLY_TABLES = ("dim_terminals", "dim_clients", "dim_accounts", "dim_cards", "fact_transactions",
+                  "fact_blacklist", "rep_fraud", "meta_watermarks", "meta_ledger", "meta_reported",
+                  "lk_owners")
 
 
 class Warehouse:
@@ -122,12 +125,12 @@ class Warehouse:
 
     # -------------------------------------------------------------- create, read, write
 
-    def create_tables(self) -> None:
-        """Create every missing table empty; existing tables are left as they are.
+    def create_tables(self, names=NIGHTLY_TABLES) -> None:
+        """Create the nightly job's missing tables; existing tables are left as they are.
 
         The tables are independent, so they are written by concurrent jobs.
         """
-        missing = [n for n in SCHEMAS if not self.exists(n)]
+        missing = [n for n in names if not self.exists(n)]
         run_concurrently([lambda n=n: self.create(n) for n in missing])
 
     def read(self, name: str) -> DataFrame:
