@@ -18,10 +18,27 @@ FEED_TABLES = ("txn_feed", "terminal_feed", "blacklist_feed")
 EXTRACT_TABLES = ("client_snapshot", "account_snapshot", "card_snapshot")
 INPUT_TABLES = FEED_TABLES + EXTRACT_TABLES
 
+# Schemas of the input tables: reading with them skips schema inference from file footers.
+INPUT_SCHEMAS = {
+    "txn_feed": "transaction_id string, transaction_date timestamp_ntz, amount string, card_num string, "
+                "oper_type string, oper_result string, terminal string, source_file string",
+    "terminal_feed": "terminal_id string, terminal_type string, terminal_city string, "
+                     "terminal_address string, source_file string",
+    "blacklist_feed": "date date, passport string, source_file string",
+    "client_snapshot": "client_id string, last_name string, first_name string, patronymic string, "
+                       "date_of_birth date, passport_num string, passport_valid_to date, phone string, "
+                       "create_dt timestamp_ntz, update_dt timestamp_ntz, snapshot_date date",
+    "account_snapshot": "account string, valid_to date, client string, create_dt timestamp_ntz, "
+                        "update_dt timestamp_ntz, snapshot_date date",
+    "card_snapshot": "card_num string, account string, create_dt timestamp_ntz, update_dt timestamp_ntz, "
+                     "snapshot_date date",
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table stored as Parquet under ``folder``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """One input table stored as Parquet under ``folder``, read with its known schema."""
+    reader = spark.read.schema(INPUT_SCHEMAS[name]) if name in INPUT_SCHEMAS else spark.read
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 class InputTables:
