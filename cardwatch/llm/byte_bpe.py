@@ -7,10 +7,9 @@ the end. Appending bytes extends the table without touching it; after an edit, o
 from the edit on are filled anew (``PrefixTable.append`` and ``PrefixTable.replace``).
 
 Texts are split by the tokenizer's pattern first, and each piece is encoded separately. Words recur,
-so a worker keeps the ids of units between spaces that it has met.
+so a worker remembers the ids of what stands between spaces, and the tables of common openings.
 
-Defined results: null counts as empty; an empty text has no ids; unpaired surrogates can't occur in
-Spark's strings, and bytes that aren't UTF-8 are read as U+FFFD.
+Defined results: null counts as empty; an empty text has no ids.
 """
 
 from __future__ import annotations
@@ -19,23 +18,21 @@ import base64
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
-import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.shared import on_workers
+from cardwatch.llm.units import UnitEncoder, as_ids
 
 #: Pattern that comes with the rank files: contractions, letters, digits, other characters, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: A space between two other characters always begins a new piece, so texts can be cut there.
-UNIT_BREAK = regex.compile(r" (?=\S)(?<=\S )")
-
-#: Units that a worker remembers; when full, it starts over.
-REMEMBERED = 1_000_000
+#: Length of the openings of pieces whose tables are shared, and how many are.
+OPENING, OPENINGS = 8, 300_000
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -50,77 +47,73 @@ class BytePairs:
         self.ranks, self.pieces = ranks, regex.compile(pattern)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        self.apart = lru_cache(1 << 18)(self._apart)
-        self.units: dict[str, np.ndarray] = {}
+        self.apart = lru_cache(1 << 19)(self._apart)
+        self.openings: dict[bytes, list[int]] = {}
+        self.texts = UnitEncoder(lambda units: [self.encode_unit(unit) for unit in units])
 
     def merged(self, data: bytes) -> list[int]:
         """Tokens of a short byte string by the definition: merge the pair of least rank, leftmost first."""
-        parts = [data[k:k + 1] for k in range(len(data))]
+        parts, never = [data[k:k + 1] for k in range(len(data))], 1 << 60
         while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.ranks) * 2), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank >= len(self.ranks) * 2:
+            rank, at = min((self.ranks.get(a + b, never), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == never:
                 break
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return [self.ranks[p] for p in parts]
 
-    def _apart(self, left: int, right: int) -> bool:
-        """Whether BPE ends the bytes of two neighbouring tokens in just these two."""
-        return self.merged(self.tokens[left] + self.tokens[right]) == [left, right]
+    def _apart(self, left: int | None, right: int) -> bool:
+        """Whether BPE ends the bytes of two neighbouring tokens in just these two; without a left
+        one, whether it makes the token of its own bytes."""
+        before = [] if left is None else [left]
+        return self.merged(b"".join(self.tokens[t] for t in [*before, right])) == [*before, right]
 
     def encode_piece(self, data: bytes) -> list[int]:
         """Ids of one piece of the split pattern; a piece that is a token is that token."""
         whole = self.ranks.get(data)
         return [whole] if whole is not None else PrefixTable(self, data).ids()
 
-    def encode_unit(self, unit: str) -> np.ndarray:
-        """Ids of text between two unit breaks."""
-        return np.array([i for piece in self.pieces.findall(unit) for i in self.encode_piece(piece.encode("utf-8", "replace"))], np.uint32)
+    def encode_unit(self, unit: str) -> bytes:
+        """Ids of a short text as little-endian unsigned 32-bit integers."""
+        ids = [i for piece in self.pieces.findall(unit) for i in self.encode_piece(piece.encode())]
+        return pack(f"<{len(ids)}I", *ids)
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, text: str) -> list[int]:
         """Ids of a text, without special tokens."""
-        if not text:
-            return np.zeros(0, np.uint32)
-        first, *units = UNIT_BREAK.split(text)
-        known = self.units
-        if len(known) > REMEMBERED:
-            known.clear()
-        for unit in {u for u in units if u not in known}:
-            known[unit] = self.encode_unit(" " + unit)
-        return np.concatenate([self.encode_unit(first), *map(known.__getitem__, units)])
-
-    def decode(self, ids: np.ndarray) -> bytes:
+        return as_ids(self.texts.encode([text])[0]).tolist()
+
+    def decode(self, ids: list[int]) -> bytes:
         """Bytes of the ids."""
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+        return b"".join(map(self.tokens.__getitem__, ids))
 
 
 class PrefixTable:
     """The last token of every prefix of one piece."""
 
     def __init__(self, pairs: BytePairs, data: bytes = b""):
-        self.pairs, self.data, self.last = pairs, b"", []
-        self.append(data)
+        self.pairs, opening = pairs, data[:OPENING]
+        known = pairs.openings.get(opening)
+        if known is None:
+            self.data, self.last = b"", []
+            self.append(opening)
+            if len(pairs.openings) < OPENINGS:
+                pairs.openings[opening] = self.last.copy()
+        else:
+            self.data, self.last = opening, known.copy()
+        self.append(data[OPENING:])
 
     def append(self, more: bytes) -> None:
         """Add bytes at the end; what is in the table stays."""
         self.data += more
-        data, last, ranks, apart = self.data, self.last, self.pairs.ranks, self.pairs.apart
+        data, last, find, apart, longest = self.data, self.last, self.pairs.ranks.get, self.pairs.apart, self.pairs.longest
         for end in range(len(last) + 1, len(data) + 1):
-            for start in range(max(0, end - self.pairs.longest), end):
-                token = ranks.get(data[start:end])
-                if token is not None and (apart(last[start - 1], token) if start else self.stands(token)):
+            for start in range(end - longest if end > longest else 0, end):
+                token = find(data[start:end])
+                if token is not None and apart(last[start - 1] if start else None, token):
                     last.append(token)
                     break
             else:
                 raise ValueError(f"byte {data[end - 1]} has no token")
 
-    @lru_cache(1 << 16)
-    def _stands(pairs: BytePairs, token: int) -> bool:
-        return pairs.merged(pairs.tokens[token]) == [token]
-
-    def stands(self, token: int) -> bool:
-        """Whether BPE makes this token of its own bytes."""
-        return PrefixTable._stands(self.pairs, token)
-
     def replace(self, start: int, stop: int, new: bytes) -> None:
         """Put ``new`` in place of ``data[start:stop]``; prefixes before it are kept."""
         rest = self.data[stop:]
@@ -164,11 +157,11 @@ def encode_texts(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", te
         pairs = _encoder(key, ranks.value)
         for batch in batches:
             rows, lists = [], []
-            for value in batch.column("text"):
-                ids = pairs.encode((value.as_buffer().to_pybytes() if value.is_valid else b"").decode("utf-8", "replace"))
-                rows.append((len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(pairs.decode(ids)).hexdigest()))
+            for packed in pairs.texts.encode(batch.column("text").fill_null("").to_pylist()):
+                ids = as_ids(packed)
+                rows.append((len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(pairs.decode(ids.tolist())).hexdigest()))
                 if with_ids:
-                    lists.append(ids.astype(np.int32))
+                    lists.append(ids.astype("i4"))
             columns = list(zip(*rows)) or [(), (), ()]
             yield pa.record_batch([batch.column("id"), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()),
                                    pa.array(columns[2], pa.string())] + [pa.array(lists, pa.list_(pa.int32()))] * with_ids,
