@@ -8,9 +8,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwatch.llm import byte_bpe, exact_dedup, ngram_join, source_mix, token_files, toxicity
+from cardwatch.llm import (byte_bpe, exact_dedup, language_id, lm_scoring, ngram_join, source_mix, token_files,
+                           toxicity, url_filter)
 from cardwatch.session import new_run_dir
 
+#: Hosts with path prefixes that are allowed or blocked whatever the mined rules say.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """One input table."""
@@ -68,3 +72,19 @@ def byte_pair_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def equal_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which document stays of each group of texts that are equal but for white space."""
     return exact_dedup.equal_texts(table(spark, sf_dir, "documents"))
+
+
+def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block every page by its url."""
+    return url_filter.judge_urls(table(spark, sf_dir, "pages"), URL_RULES)
+
+
+def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every page, with text models learnt from the documents."""
+    return language_id.identify_languages(table(spark, sf_dir, "pages"), table(spark, sf_dir, "documents"))
+
+
+def model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document by a language model learnt outside the held-out tenth."""
+    scores = lm_scoring.score_texts(table(spark, sf_dir, "documents"), ~in_fold(10))
+    return scores.select("doc_id", in_fold(10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

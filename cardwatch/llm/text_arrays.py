@@ -58,6 +58,7 @@ class Words:
 
     offsets: np.ndarray
     starts: np.ndarray
+    lengths: np.ndarray
     hashes: np.ndarray
 
 
@@ -73,7 +74,7 @@ def hash_words(offsets: np.ndarray, data: np.ndarray, members: np.ndarray, lower
     begins[heads] = inside[heads]
     starts = np.flatnonzero(begins)
     if not len(starts):
-        return Words(np.zeros(len(offsets), np.int64), starts, np.zeros(0, np.uint64))
+        return Words(np.zeros(len(offsets), np.int64), starts, starts, np.zeros(0, np.uint64))
     packed = (_LOWER if lower else _AS_IS)[data[inside]]
     first = np.flatnonzero(begins[inside])
     lengths = np.diff(np.append(first, len(packed)))
@@ -82,4 +83,4 @@ def hash_words(offsets: np.ndarray, data: np.ndarray, members: np.ndarray, lower
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
     hashes = np.add.reduceat(_BYTE_VALUES[packed] * powers[place], first)
-    return Words(np.searchsorted(starts, offsets), starts, mix64(hashes + lengths.astype(np.uint64)))
+    return Words(np.searchsorted(starts, offsets), starts, lengths, mix64(hashes + lengths.astype(np.uint64)))
