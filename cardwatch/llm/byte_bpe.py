@@ -49,7 +49,7 @@ class BytePairs:
         self.longest = max(map(len, ranks))
         self.apart = lru_cache(1 << 19)(self._apart)
         self.openings: dict[bytes, list[int]] = {}
-        self.texts = UnitEncoder(lambda units: [self.encode_unit(unit) for unit in units])
+        self.texts = UnitEncoder(lambda openings, rest: [*map(self.encode_unit, openings), *(self.encode_unit(" " + unit) for unit in rest)])
 
     def merged(self, data: bytes) -> list[int]:
         """Tokens of a short byte string by the definition: merge the pair of least rank, leftmost first."""

@@ -99,22 +99,24 @@ def library_encoder(tokenizer_json: str) -> UnitEncoder:
     for token, k in tokenizer.get_vocab(with_added_tokens=False).items():
         sizes[k] = len(token)  # the vocabulary spells each byte as one character
 
-    def encode_units(units: list[str]) -> list[bytes]:
-        whole = [k for k, unit in enumerate(units) if unit[:1] != " " or unit[1:2].isspace() or unit[-1:].isspace() or len(unit) < 2]
-        out: list[bytes] = [b""] * len(units)
-        for k, found in zip(whole, tokenizer.encode_batch_fast([units[k] for k in whole], add_special_tokens=False)):
-            out[k] = np.array(found.ids, "<u4").tobytes()
-        rest = sorted(set(range(len(units))) - set(whole))
+    def encode_units(openings: list[str], rest: list[str]) -> list[bytes]:
+        # A unit that closes with white space can't stand before another one.
+        alone = [k for k, unit in enumerate(rest) if unit[-1].isspace()]
+        whole = tokenizer.encode_batch_fast(openings + [" " + rest[k] for k in alone], add_special_tokens=False)
+        found = [np.array(x.ids, "<u4").tobytes() for x in whole]
+        out, closing = found[:len(openings)], dict(zip(alone, found[len(openings):]))
         for first in range(0, len(rest), 400):
-            some = rest[first:first + 400]
-            ids = np.array(tokenizer.encode_batch_fast(["".join(units[k] for k in some)], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.cumsum([len(units[k].encode()) for k in some])
-            cuts = np.searchsorted(np.cumsum(sizes[ids]), ends) + 1
-            for k, a, b in zip(some, np.append(0, cuts), cuts):
-                out[k] = ids[a:b].tobytes()
+            some = [("" if first + k in closing else unit) for k, unit in enumerate(rest[first:first + 400])] if alone else rest[first:first + 400]
+            ids = np.array(tokenizer.encode_batch_fast([" " + " ".join(filter(None, some))], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.cumsum([len(unit.encode()) + 1 if unit else 0 for unit in some])
+            cuts = (4 * (np.searchsorted(np.cumsum(sizes[ids]), ends, "right"))).tolist()
+            data = ids.tobytes()
+            out += [data[a:b] for a, b in zip([0, *cuts], cuts)]
+        for k, ids in closing.items():
+            out[len(openings) + k] = ids
         return out
 
-    return UnitEncoder(encode_units)
+    return UnitEncoder(encode_units, 1_300_000)
 
 
 _ENCODERS: dict[int, UnitEncoder] = {}

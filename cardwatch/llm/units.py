@@ -27,21 +27,25 @@ def split_units(text: str) -> list[str]:
 
 
 class UnitEncoder:
-    """Token ids of texts; ``encode_units`` turns new units into their ids as 32-bit bytes."""
+    """Token ids of texts.
 
-    def __init__(self, encode_units: Callable[[list[str]], list[bytes]]):
-        self.encode_units, self.known = encode_units, {}
+    ``encode_units`` gets openings of texts and new units that stand after a space, and returns the
+    ids of each, the space included, as 32-bit bytes.
+    """
+
+    def __init__(self, encode_units: Callable[[list[str], list[str]], list[bytes]], remembered: int = REMEMBERED):
+        self.encode_units, self.known, self.remembered = encode_units, {}, remembered
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         split = [split_units(text) for text in texts]
         known = self.known
-        if len(known) > REMEMBERED:  # frequent units came first and stay
-            known = self.known = dict(islice(known.items(), REMEMBERED // 2))
+        if len(known) > self.remembered:  # frequent units came first and stay
+            known = self.known = dict(islice(known.items(), self.remembered // 2))
         found = [list(map(known.get, islice(units, 1, None))) for units in split]
         unknown = [k for k, ids in enumerate(found) if None in ids]
         new = list({unit for k in unknown for unit, ids in zip(islice(split[k], 1, None), found[k]) if ids is None})
-        ids = self.encode_units([units[0] for units in split] + [" " + unit for unit in new])
+        ids = self.encode_units([units[0] for units in split], new)
         known.update(zip(new, ids[len(texts):]))
         for k in unknown:
             found[k] = map(known.__getitem__, islice(split[k], 1, None))
