@@ -69,11 +69,11 @@ class GatedModel:
     def train(self, texts: list[np.ndarray], end: int, passes: int = 4, streams: int = 64, rate: float = 0.01) -> None:
         """Fit to texts (token arrays that close with ``end``) by backpropagation through ``WINDOW`` steps.
 
-        The texts are laid end to end in parallel streams; the state is carried between windows and
+        The texts are laid end to end in at most ``streams`` parallel streams; the state is carried between windows and
         cleared where a text begins.
         """
         tokens = np.concatenate([[end], *texts]) if texts else np.zeros(1, int)
-        streams = max(1, min(streams, (len(tokens) - 1) // WINDOW))
+        streams = max(1, min(streams, (len(tokens) - 1) // (100 * WINDOW)))  # few texts: more updates
         length = (len(tokens) - 1) // streams
         if not length:
             return

@@ -57,7 +57,7 @@ def fit_languages(labelled: DataFrame, sample_per_language: int = 300) -> tuple[
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (labelled.select("doc_id", "lang").filter("lang is not null").withColumn("n", F.row_number().over(order))
               .filter(F.col("n") <= sample_per_language).select("doc_id"))
-    rows = labelled.select("doc_id", "lang", "text").join(chosen, "doc_id")
+    rows = labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

@@ -39,7 +39,7 @@ def capped_targets(sources: DataFrame, most: float) -> DataFrame:
     everything = F.sum("source_size").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     left = everything - F.coalesce(F.sum(most * F.col("source_size")).over(before), F.lit(0.0))
     return (sources.withColumn("full", full)
-            .withColumn("level", left / F.sum("weight").over(onward))
+            .withColumn("level", F.try_divide(left, F.sum("weight").over(onward).cast("double")))
             .withColumn("uncapped_level", F.first(F.when(F.col("full") > F.col("level"), F.col("level")), ignorenulls=True)
                         .over(order.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("target", F.when(F.col("weight") <= 0, 0.0).otherwise(F.least(
@@ -83,7 +83,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most: float = 3.0, id_colum
     weighed = (sources.alias("s").join(weights.alias("w"), F.col("s.source").eqNullSafe(F.col("w.source")), "left")
                .select("s.source", "source_size", F.coalesce("weight", F.lit(0)).alias("weight")))
     targets = stored(capped_targets(weighed, most)
-                     .withColumn("passes", F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0)))
+                     .withColumn("passes", F.coalesce(F.floor(F.try_divide("target", F.col("source_size").cast("double"))), F.lit(0)))
                      .withColumn("rest", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long")),
                      "mix-targets")
     cuts, level = _thresholds(sized.filter("size > 0"), targets.filter("rest > 0"))
@@ -105,4 +105,4 @@ def repeat_to_mix(docs: DataFrame, weights: DataFrame, most: float = 3.0, id_col
               .filter("copies > 0"))
     columns = [docs[c] for c in docs.columns]
     return (docs.join(copies, docs[id_column] == F.col("mixed_id"))
-            .select(*columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy_of_mix")).drop("copy_of_mix"))
+            .select(*columns, F.explode(F.sequence(F.lit(1), copies["copies"])).alias("number of the copy")).drop("number of the copy"))

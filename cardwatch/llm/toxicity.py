@@ -167,8 +167,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     return fit_sentence_model(*_sample(docs, labels, id_column, sample_per_label))
 
 
-def score_toxicity(docs: DataFrame, model: SentenceModel, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of every row, with ``score`` (0 to 1) and the ``toxic_sentences``."""
+def score_toxicity(docs: DataFrame, model: SentenceModel, keep: list[str], score_name: str = "score",
+                   sentences_name: str = "toxic_sentences") -> DataFrame:
+    """The columns ``keep`` of every row, with its score (0 to 1) and the sentences likelier toxic than not."""
     on_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     columns = list(dict.fromkeys([*keep, "text"]))
@@ -177,7 +178,7 @@ def score_toxicity(docs: DataFrame, model: SentenceModel, keep: list[str]) -> Da
         for batch in batches:
             scores, found = score_sentences(shared.value, batch.column("text"))
             yield pa.record_batch([*(batch.column(c) for c in keep), pa.array(scores), pa.array(found, pa.list_(pa.string()))],
-                                  [*keep, "score", "toxic_sentences"])
+                                  [*keep, score_name, sentences_name])
 
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(keep).schema)
-    return docs.select(columns).mapInArrow(scored, f"{types}, score double, toxic_sentences array<string>")
+    return docs.select(columns).mapInArrow(scored, f"{types}, `{score_name}` double, `{sentences_name}` array<string>")

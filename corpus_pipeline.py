@@ -17,7 +17,8 @@ from cardwatch.llm.shared import stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that aren't likelier toxic than not, by a model learnt from the labelled ones."""
     model = toxicity.train_toxicity(docs, queries.table(spark, sf_dir, "labels"))
-    return toxicity.score_toxicity(docs, model, docs.columns).filter("score < 0.5").select(docs.columns)
+    scored = toxicity.score_toxicity(docs, model, docs.columns, "toxicity of the text", "toxic sentences of the text")
+    return scored.filter("`toxicity of the text` < 0.5").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
