@@ -32,7 +32,7 @@ from cardwatch.llm.units import UnitEncoder, as_ids
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Length of the openings of pieces whose tables are shared, and how many are.
-OPENING, OPENINGS = 8, 300_000
+OPENING, OPENINGS = 8, 150_000
 
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
@@ -47,7 +47,7 @@ class BytePairs:
         self.ranks, self.pieces = ranks, regex.compile(pattern)
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        self.apart = lru_cache(1 << 19)(self._apart)
+        self.apart = lru_cache(1 << 18)(self._apart)
         self.openings: dict[bytes, list[int]] = {}
         self.texts = UnitEncoder(lambda openings, rest: [*map(self.encode_unit, openings), *(self.encode_unit(" " + unit) for unit in rest)])
 

@@ -16,7 +16,7 @@ UNIT_BREAK = re.compile(r" (?=\S)(?<=\S )")
 OTHER_SPACE = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0  -     　]")
 
 #: Units remembered at once, about 150 bytes each.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 
 
 def split_units(text: str) -> list[str]:
