@@ -436,7 +436,7 @@ def fraud_report_daily(spark: SparkSession, folder: str) -> DataFrame:
     from cardwatch.plans.nightly import new_warehouse, run_nightly
     t = InputTables(spark, folder)
     wh = new_warehouse(spark)
-    run_nightly(spark, wh, _table_feeds(t), _bank_now(t))
+    run_nightly(spark, wh, _table_feeds(t), _bank_now(t), config.DEFAULT_REPORT_DT)
     return _report(wh)
 
 
@@ -445,7 +445,7 @@ def fraud_report_daily_lookback(spark: SparkSession, folder: str) -> DataFrame:
     from cardwatch.plans.nightly import new_warehouse, run_nightly
     t = InputTables(spark, folder)
     wh = new_warehouse(spark)
-    run_nightly(spark, wh, _table_feeds(t), _bank_now(t), lookback=True)
+    run_nightly(spark, wh, _table_feeds(t), _bank_now(t), config.DEFAULT_REPORT_DT, lookback=True)
     return _report(wh)
 
 

@@ -6,7 +6,7 @@ account_snapshot, card_snapshot) and states what its job returns. The fraud
 rules' SQL is in :mod:`cardwatch.plans.rules_sql`.
 """
 
-from cardwatch.plans.rules_sql import _BASE, _CHAINS
+from cardwatch.plans.rules_sql import _BASE
 
 # Cleaned amount of the feed's text, as decimal(18,2).
 _AMT = "CAST(regexp_replace(replace(amount, ',', '.'), '[^0-9.]', '', 'g') AS DECIMAL(18,2))"
@@ -88,21 +88,6 @@ SELECT transaction_id, (epoch_us(next_ts) - epoch_us(transaction_date)) <= 12000
 FROM o WHERE next_ts IS NOT NULL
 """
 
-INTERVAL_JOIN_SQL = f"""
-WITH RECURSIVE {_BASE}, {_CHAINS},
-intervals AS (
-  SELECT c.card_key, c.start_id, c.start_ts, c.end_ts FROM (
-    SELECT card_key, start_rn, start_id, start_ts, rn, ts_end AS end_ts FROM (
-      SELECT ch.*, o.transaction_date AS ts_end FROM chains ch
-      JOIN ordered o ON o.card_key = ch.card_key AND o.rn = ch.rn
-    )
-  ) c JOIN best b ON b.card_key = c.card_key AND b.start_rn = c.start_rn AND b.end_rn = c.rn
-)
-SELECT i.card_key, i.start_id, o.transaction_id
-FROM intervals i JOIN ordered o ON o.card_key = i.card_key
- AND o.transaction_date BETWEEN i.start_ts AND i.end_ts
-"""
-
 FILTER_SINCE_WATERMARK_SQL = f"""
 WITH {_BASE}
 SELECT transaction_id, transaction_date FROM tx WHERE transaction_date >= TIMESTAMP '2026-03-15 00:00:00'

@@ -135,14 +135,14 @@ def insert_if_absent(facts: DataFrame, batch: DataFrame, key, columns) -> DataFr
     """Rows of ``batch`` to append to ``facts``: those equal to no fact in all ``columns``.
 
     NULLs count as equal. A key already holding a different row stops the job.
-    Only facts whose key occurs in the batch are compared, so the join reads
-    the fact table's keys and fetches full rows only for the batch's keys.
+    Facts are first narrowed to the batch's keys. A small batch is broadcast for
+    that, so the fact table is scanned but not shuffled.
     """
     keys = list(key) if isinstance(key, (list, tuple)) else [key]
     values = [c for c in columns if c not in keys]
     if not values:
         return batch.select(*columns).join(facts.select(*keys), keys, "left_anti")
-    existing = facts.select(*keys, F.struct(*values).alias("_old"))
+    existing = facts.join(batch.select(*keys), keys, "left_semi").select(*keys, F.struct(*values).alias("_old"))
     cand = batch.select(*columns).withColumn("_new", F.struct(*values))
     j = cand.join(existing, keys, "left")
     checked = (F.when(F.col("_old").isNull(), F.lit(True))

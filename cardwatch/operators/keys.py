@@ -36,23 +36,3 @@ def conflicting_keys(df: DataFrame, keys, values) -> DataFrame:
     row = F.struct(*values)
     return (df.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
             .where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(*keys))
-
-
-def require_not_null(df: DataFrame, cols, what: str = "row") -> DataFrame:
-    """Stop the job when a row has a NULL in any of ``cols``; otherwise pass rows through."""
-    cond = None
-    for c in cols:
-        cond = F.col(c).isNull() if cond is None else (cond | F.col(c).isNull())
-    first = cols[0]
-    return df.withColumn(first, F.when(cond, fail(f"{what}: NULL in {', '.join(cols)}"))
-                         .otherwise(F.col(first)))
-
-
-def assert_empty(df: DataFrame, message: str) -> None:
-    """Run ``df`` and raise ``ValueError(message)`` when it has a row.
-
-    Reads at most one row, so a clean input costs one pass that stops early on
-    the first violation.
-    """
-    if not df.isEmpty():
-        raise ValueError(message)

@@ -164,10 +164,10 @@ def new_fact_rows(feed: DataFrame, split: _dt.date) -> DataFrame:
     row = F.struct(*values)
     g = mapped.groupBy("trans_id").agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"),
                                        F.min("_file_date").alias("_first"))
-    checked = F.when(F.col("_lo").eqNullSafe(F.col("_hi")), F.col("_lo")).otherwise(
+    # The check is part of the filter, so that it also covers ids that are facts already.
+    new = F.when(F.col("_lo").eqNullSafe(F.col("_hi")), F.col("_first") > F.lit(split)).otherwise(
         fail("transaction: one id carries two different rows"))
-    return (g.where(F.col("_first") > F.lit(split)).select("trans_id", checked.alias("_r"))
-            .select("trans_id", "_r.*").select(*config.TRANSACTION_MAPPING.values()))
+    return (g.where(new).select("trans_id", "_lo.*").select(*config.TRANSACTION_MAPPING.values()))
 
 
 # ---------------------------------------------------------------- daily batches

@@ -71,7 +71,9 @@ def ordered_positions(df: DataFrame, key: str, ts: str, tie: str,
         .alias("_offset"),
         F.lag("_last").over(ws).alias("_prev_last"),
         F.lead("_first").over(ws).alias("_next_first"))
-    joined = d.join(summary, on=[key, "_slice"], how="inner")
+    summary = summary.withColumnsRenamed({key: "_of_key", "_slice": "_of_slice"})
+    joined = d.join(summary, F.col(key).eqNullSafe(F.col("_of_key")) & F.col("_slice").eqNullSafe(F.col("_of_slice"))) \
+        .drop("_of_key", "_of_slice")
     w = Window.partitionBy(key, "_slice").orderBy("_e", tie)
     cur = F.struct(F.col(ts).alias("ts"), F.col(tie).alias("tie"))
     prev = F.coalesce(F.lag(cur).over(w), F.col("_prev_last").dropFields("e"))

@@ -174,24 +174,6 @@ def fact_rows_as_feed(facts: DataFrame) -> DataFrame:
     return facts.select(*[F.col(d).alias(s) for s, d in config.TRANSACTION_MAPPING.items()])
 
 
-def day_hits(wh: Warehouse, owners: DataFrame, known: DataFrame, since: _dt.datetime,
-             report_dt: _dt.datetime, lookback: bool = False,
-             tuning: config.Tuning = config.DEFAULT_TUNING) -> tuple:
-    """The four rules over the warehouse as loaded so far; returns (hits, earliest since used)."""
-    city_since = since - _dt.timedelta(seconds=config.CITY_WINDOW_SECONDS) if lookback else since
-    chain_since = since - _dt.timedelta(seconds=config.CHAIN_WINDOW_SECONDS) if lookback else since
-    # The city rule reads partners up to one window before its own since.
-    earliest = city_since - _dt.timedelta(seconds=config.CITY_WINDOW_SECONDS)
-    txns = fact_rows_as_feed(wh.transactions_since(earliest))
-    blacklist = wh.read("fact_blacklist").select(F.col("passport_num").alias("passport"),
-                                                 F.col("entry_dt").alias("date"))
-    cities = wh.read("dim_terminals").where(~F.col("deleted_flg")).select("terminal_id",
-                                                                          "terminal_city")
-    hits = rules.all_rule_hits(txns, owners, known, blacklist, cities, since, report_dt,
-                               city_since=city_since, chain_since=chain_since, tuning=tuning)
-    return hits, min(city_since, chain_since)
-
-
 def load_day(wh: Warehouse, feeds, files: dict, day: _dt.date | None = None) -> None:
     """Stage and load one business date's files. ``files`` maps feed -> file name.
 
@@ -210,21 +192,6 @@ def load_day(wh: Warehouse, feeds, files: dict, day: _dt.date | None = None) ->
     run_concurrently(steps)
 
 
-def since_for(wh: Warehouse, day: _dt.date, has_transactions: bool) -> _dt.datetime:
-    """The rules' since for a date: its midnight when it has a transactions file, else the watermark."""
-    if has_transactions:
-        return _dt.datetime.combine(day, _dt.time())
-    return wh.watermark(config.FEED_TRANSACTIONS) or config.WATERMARK_SEED
-
-
-def report_day(wh: Warehouse, owners: DataFrame, known: DataFrame, since: _dt.datetime,
-               report_dt: _dt.datetime, lookback: bool = False,
-               tuning: config.Tuning = config.DEFAULT_TUNING) -> None:
-    """Run the rules over the warehouse as loaded and append the rows not yet reported."""
-    hits, earliest = day_hits(wh, owners, known, since, report_dt, lookback, tuning)
-    wh.append("rep_fraud", new_report_rows(hits, wh.read("rep_fraud"), report_dt, earliest))
-
-
 def close_day(wh: Warehouse, day: _dt.date, files: dict, run_no: int) -> None:
     """Store the day's feed watermarks and record its files in the ledger (both after its facts)."""
     meta = wh.read("meta_watermarks")
@@ -238,17 +205,6 @@ def close_day(wh: Warehouse, day: _dt.date, files: dict, run_no: int) -> None:
                       lambda: wh.append("meta_ledger", new_files)])
 
 
-def process_day(wh: Warehouse, feeds, day: _dt.date, files: dict, owners: DataFrame,
-                known: DataFrame, report_dt: _dt.datetime, run_no: int, lookback: bool = False,
-                with_rules: bool = True, tuning: config.Tuning = config.DEFAULT_TUNING) -> None:
-    """Load one business date's files, report its fraud, then store watermarks and ledger."""
-    load_day(wh, feeds, files, day)
-    if with_rules:
-        since = since_for(wh, day, config.FEED_TRANSACTIONS in files)
-        report_day(wh, owners, known, since, report_dt, lookback, tuning)
-    close_day(wh, day, files, run_no)
-
-
 def current_card_keys(wh: Warehouse) -> DataFrame:
     """Trimmed numbers of the cards currently known to the bank."""
     cards = wh.read("dim_cards").where(~F.col("deleted_flg")).select(F.col("cards_num").alias("card_num"))
@@ -258,13 +214,15 @@ def current_card_keys(wh: Warehouse) -> DataFrame:
 # ---------------------------------------------------------------- whole run
 
 def run_nightly(spark: SparkSession, wh: Warehouse, feeds, bank: dict | None,
-                report_dt: _dt.datetime = config.DEFAULT_REPORT_DT, lookback: bool = False,
+                report_dt: _dt.datetime | None = None, lookback: bool = False,
                 with_rules: bool = True, tuning: config.Tuning = config.DEFAULT_TUNING) -> int:
     """Run the nightly job over every pending file; returns the number of business dates loaded.
 
     ``bank`` maps 'clients', 'accounts', 'cards' to the bank's current tables
-    (None skips the bank load, as when only feeds are loaded).
+    (None skips the bank load, as when only feeds are loaded). ``report_dt`` is
+    written to new report rows; by default it is today.
     """
+    report_dt = report_dt or _dt.datetime.combine(_dt.date.today(), _dt.time())
     wh.create_tables()
     wh.replace("meta_watermarks", add_missing_watermarks(wh.read("meta_watermarks"), spark))
     if bank is not None:
@@ -318,19 +276,20 @@ def report_rows_for(wh: Warehouse, owners: DataFrame, known: DataFrame, days: li
 def report_backlog(wh: Warehouse, owners: DataFrame, known: DataFrame, report_dt: _dt.datetime,
                    lookback: bool = False, tuning: config.Tuning = config.DEFAULT_TUNING,
                    before: _dt.date | None = None) -> None:
-    """Report every loaded business date not yet reported (before ``before``) in one pass.
+    """Report, in one pass, every loaded business date (before ``before``) that is new or has gained
+    a file since it was last reported.
 
     Each date is judged as its own night would have judged it (see
     :mod:`cardwatch.plans.backlog`). The dates are marked after their rows are
     appended, so a run that dies in between reports them again, adding nothing.
     """
-    loaded = sorted({r[0] for r in wh.read("meta_ledger").select("business_date").distinct().collect()})
-    reported = {r[0] for r in wh.read("meta_reported").collect()}
-    todo = [d for d in loaded if d not in reported and (before is None or d < before)]
+    loaded = dict(wh.read("meta_ledger").groupBy("business_date").count().collect())
+    reported = dict(wh.read("meta_reported").groupBy("business_date").agg(F.max("files")).collect())
+    todo = sorted(d for d, files in loaded.items() if files > reported.get(d, 0) and (before is None or d < before))
     if not todo:
         return
     wh.append("rep_fraud", report_rows_for(wh, owners, known, todo, report_dt, lookback, tuning))
-    wh.append("meta_reported", wh.spark.createDataFrame([(d,) for d in todo], "business_date date"))
+    wh.append("meta_reported", wh.spark.createDataFrame([(d, loaded[d]) for d in todo], "business_date date, files long"))
 
 
 def new_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:

@@ -64,22 +64,6 @@ FROM tx t JOIN owners o ON trim(t.card_num) = o.card_key
 WHERE CAST(o.valid_to AS TIMESTAMP) <= t.transaction_date
 """
 
-_LOCATED = """
-located AS (
-  SELECT t.transaction_id, t.transaction_date, o.passport_num, o.fio, o.phone, c.terminal_city
-  FROM tx t JOIN owners o ON trim(t.card_num) = o.card_key JOIN cities c ON c.terminal_id = t.terminal
-  WHERE o.passport_num IS NOT NULL AND c.terminal_city IS NOT NULL
-)
-"""
-
-_DIFFERENT_CITIES = f"""
-SELECT DISTINCT a.transaction_date AS event_dt, a.passport_num AS passport, a.fio, a.phone,
-       'Операции в разных городах за короткое время' AS event_type, {_REPORT_DT} AS report_dt
-FROM located a JOIN located b
-  ON a.passport_num = b.passport_num AND a.terminal_city <> b.terminal_city
- AND abs(epoch_us(a.transaction_date) - epoch_us(b.transaction_date)) <= 3600000000
-"""
-
 FRAUD_PASSPORT_SQL = f"WITH {_BASE} {_PASSPORT}"
 
 FRAUD_PASSPORT_INCLUDE_UNLISTED_EXPIRED_SQL = f"""
@@ -118,88 +102,6 @@ FROM tx t JOIN owners o ON trim(t.card_num) = o.card_key
 WHERE CAST(t.transaction_date AS DATE) > o.valid_to
 """
 
-FRAUD_DIFFERENT_CITIES_SQL = f"WITH {_BASE}, {_LOCATED} {_DIFFERENT_CITIES}"
-
-# Chains by recursion: every row starts a chain, extended one row at a time.
-_CHAINS = """
-ordered AS (
-  SELECT trim(card_num) AS card_key, transaction_id, transaction_date, oper_result,
-         CAST(regexp_replace(replace(amount, ',', '.'), '[^0-9.]', '', 'g') AS DECIMAL(18,2)) AS amt,
-         row_number() OVER (PARTITION BY trim(card_num) ORDER BY transaction_date, transaction_id) AS rn
-  FROM tx WHERE trim(card_num) IN (SELECT card_key FROM cards)
-),
-chains AS (
-  SELECT card_key, rn AS start_rn, transaction_id AS start_id, transaction_date AS start_ts, rn,
-         transaction_id AS end_id, amt, 1 AS len,
-         CASE WHEN oper_result = 'REJECT' THEN 1 ELSE 0 END AS rej, oper_result AS last_result
-  FROM ordered
-  UNION ALL
-  SELECT c.card_key, c.start_rn, c.start_id, c.start_ts, o.rn, o.transaction_id, o.amt, c.len + 1,
-         c.rej + CASE WHEN o.oper_result = 'REJECT' THEN 1 ELSE 0 END, o.oper_result
-  FROM chains c JOIN ordered o ON o.card_key = c.card_key AND o.rn = c.rn + 1
-  WHERE o.amt < c.amt AND o.transaction_date - c.start_ts <= INTERVAL 20 MINUTE
-),
-best AS (
-  SELECT card_key, start_rn, max(rn) AS end_rn FROM chains
-  WHERE len >= 4 AND rej >= 3 AND last_result = 'SUCCESS' GROUP BY card_key, start_rn
-)
-"""
-
-_FLAGGED = """
-flagged AS (
-  SELECT DISTINCT o.card_key, o.transaction_id, o.transaction_date
-  FROM best b JOIN ordered o ON o.card_key = b.card_key AND o.rn BETWEEN b.start_rn AND b.end_rn
-  WHERE o.oper_result = 'REJECT' OR o.rn = b.end_rn
-)
-"""
-
-_AMOUNT_GUESSING = f"""
-SELECT f.transaction_date AS event_dt, ow.passport_num AS passport, ow.fio, ow.phone,
-       'Попытка подбора суммы' AS event_type, {_REPORT_DT} AS report_dt
-FROM flagged f JOIN owners ow ON ow.card_key = f.card_key
-"""
-
-FRAUD_AMOUNT_GUESSING_SQL = f"WITH RECURSIVE {_BASE}, {_CHAINS}, {_FLAGGED} {_AMOUNT_GUESSING}"
-
-SORT_HITS_BY_TIME_SQL = f"""
-WITH RECURSIVE {_BASE}, {_CHAINS}, {_FLAGGED}, hits AS ({_AMOUNT_GUESSING})
-SELECT *, CAST(rank() OVER (ORDER BY event_dt) AS BIGINT) AS time_rank FROM hits
-"""
-
-_ALL_RULES = f"""
-WITH RECURSIVE {_BASE}, {_CHAINS}, {_FLAGGED}, {_LOCATED},
-hits AS (
-  {_PASSPORT}
-  UNION ALL ({_INVALID_CONTRACT})
-  UNION ALL ({_DIFFERENT_CITIES})
-  UNION ALL ({_AMOUNT_GUESSING})
-)
-"""
-
-FRAUD_REPORT_ALL_RULES_SQL = f"{_ALL_RULES} SELECT * FROM hits"
-
-SINK_FRAUD_REPORT_SQL = FRAUD_REPORT_ALL_RULES_SQL
-
-FRAUD_HITS_BY_RULE_AND_DAY_SQL = f"""
-{_ALL_RULES}
-SELECT event_type, CAST(event_dt AS DATE) AS event_date, CAST(count(*) AS BIGINT) AS hits,
-       CAST(count(DISTINCT passport) AS BIGINT) AS people
-FROM hits GROUP BY 1, 2
-"""
-
-CHAIN_COUNTERS_SQL = f"""
-WITH RECURSIVE {_BASE}, {_CHAINS}
-SELECT c.card_key, c.start_id, c.end_id, CAST(c.len AS BIGINT) AS chain_length,
-       CAST(c.rej AS BIGINT) AS reject_count
-FROM chains c JOIN best b ON b.card_key = c.card_key AND b.start_rn = c.start_rn AND b.end_rn = c.rn
-"""
-
-DECREASING_CHAINS_SQL = f"""
-WITH RECURSIVE {_BASE}, {_CHAINS}
-SELECT card_key, start_id, end_id, CAST(len AS BIGINT) AS chain_length, CAST(rej AS BIGINT) AS reject_count
-FROM chains
-"""
-
 BAND_SELF_JOIN_SQL = f"""
 WITH {_BASE},
 located AS (

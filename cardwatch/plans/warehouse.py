@@ -59,7 +59,7 @@ SCHEMAS = {
     "quarantine_transactions": "transaction_id string, source_file string, reason string",
     "sink_transactions": "trans_id string, trans_date timestamp_ntz, card_num string, oper_type string, "
                          "amt decimal(18,2), oper_result string, terminal string",
-    "meta_reported": "business_date date",
+    "meta_reported": "business_date date, files long",
     "meta_landed": "file_name string, feed string, business_date date, path string",
     "rep_provisional": "event_dt timestamp_ntz, passport string, fio string, phone string, "
                        "event_type string, report_dt timestamp_ntz, event_day date",

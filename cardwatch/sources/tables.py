@@ -54,11 +54,6 @@ class InputTables:
         raise AttributeError(name)
 
 
-def latest_date(df: DataFrame, date_col: str = "snapshot_date"):
-    """Latest extract date of an extract table (one small aggregate)."""
-    return df.agg(F.max(date_col)).first()[0]
-
-
 def latest_extract(df: DataFrame, date_col: str = "snapshot_date", drop: bool = True) -> DataFrame:
     """Rows of the latest extract: the source table as it stands now.
 
@@ -76,11 +71,6 @@ def extract_dates(df: DataFrame, date_col: str = "snapshot_date") -> list:
     return [r[0] for r in df.select(date_col).distinct().orderBy(date_col).collect()]
 
 
-def with_file_date(df: DataFrame, name_col: str = "source_file", out: str = "file_date") -> DataFrame:
-    """Add the business date written in each row's file name; a name without one stops the job."""
-    return df.withColumn(out, date_from_name(F.col(name_col)))
-
-
 def up_to(df: DataFrame, cutoff: _dt.date | None, name_col: str = "source_file") -> DataFrame:
     """Rows of files dated on or before ``cutoff`` (all rows when ``cutoff`` is None)."""
     if cutoff is None:

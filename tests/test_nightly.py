@@ -142,21 +142,56 @@ def test_golden_two_days_with_lookback(spark, scenario):
     assert report(wh) == expected(lookback=True)
 
 
-def test_replaying_a_day_after_a_crash_adds_nothing(spark, scenario):
-    from cardwatch.operators.owners import known_card_keys
-    from cardwatch.plans import nightly
-
+def test_a_run_that_dies_before_reporting_is_made_up_for(spark, scenario, monkeypatch):
     feeds, bank = scenario
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    append = wh.append
+
+    def dies(name, *args, **kwargs):
+        if name == "rep_fraud":
+            raise OSError("lost")
+        return append(name, *args, **kwargs)
+
+    monkeypatch.setattr(wh, "append", dies)
+    with pytest.raises(OSError):
+        run_nightly(spark, wh, feeds, bank)
+    monkeypatch.undo()
     run_nightly(spark, wh, feeds, bank)
-    # Run day two again, as a rerun does when a crash struck before the ledger was written.
-    owners = nightly.owner_lookup(wh)
-    known = known_card_keys(wh.read("dim_cards").select(F.col("cards_num").alias("card_num")))
-    files = {"transactions": "transactions_02032021.txt", "blacklist": "passport_blacklist_02032021.xlsx",
-             "terminals": "terminals_02032021.xlsx"}
-    nightly.process_day(wh, feeds, D2, files, owners, known, config.DEFAULT_REPORT_DT, run_no=9)
     assert report(wh) == expected()
     assert wh.read("fact_transactions").count() == 18
-    assert wh.read("fact_blacklist").count() == 2
     assert wh.read("meta_ledger").count() == 6
-    assert wh.read("dim_terminals").count() == 4
+
+
+def test_a_late_blacklist_is_judged_by_the_next_run(spark, scenario):
+    feeds, bank = scenario
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    late = feeds.feeds[config.FEED_BLACKLIST]
+    early = late.where("source_file != 'passport_blacklist_02032021.xlsx'")
+    run_nightly(spark, wh, TableFeeds({**feeds.feeds, config.FEED_BLACKLIST: early}), bank)
+    assert (T("2021-03-02 00:00:00"), "P1", config.EVENT_PASSPORT) not in report(wh)
+    assert run_nightly(spark, wh, feeds, bank) == 1
+    assert report(wh) == expected()
+    today = dt.datetime.combine(dt.date.today(), dt.time())
+    assert {r[0] for r in wh.read("rep_fraud").select("report_dt").collect()} <= {today, today - dt.timedelta(days=1)}
+
+
+def test_a_rule_stream_that_dies_catches_up(spark, monkeypatch):
+    from cardwatch.streaming.file_stream import run_chain_stream
+
+    landing, checkpoint = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    with open(f"{landing}/transactions_01032021.txt", "w") as file:
+        file.write("transaction_id;transaction_date;amount;card_num;oper_type;oper_result;terminal\n" + DAY1)
+    wh, known = Warehouse(spark, tempfile.mkdtemp(prefix="wh-")), spark.createDataFrame([("K5",)], "card_key string")
+    replace = Warehouse.replace
+
+    def dies(self, name, *args, **kwargs):
+        if name == "stream_chain_flags":
+            raise OSError("lost")
+        return replace(self, name, *args, **kwargs)
+
+    monkeypatch.setattr(Warehouse, "replace", dies)
+    with pytest.raises(Exception, match="lost"):
+        run_chain_stream(spark, wh, landing, checkpoint, known)
+    monkeypatch.undo()
+    run_chain_stream(spark, wh, landing, checkpoint, known)
+    assert sorted(r[0] for r in wh.read("stream_chain_flags").select("transaction_id").collect()) == ["10", "7", "8", "9"]

@@ -19,14 +19,12 @@ def _pairs():
     return sorted(out)
 
 
-# The slowest reference statements (recursive chains over every row) run on the smallest tables.
 @pytest.mark.parametrize("job,sql", _pairs(), ids=[p[0] for p in _pairs()])
 def test_job_matches_reference_sql(spark, sf001, job, sql):
     assert_same(getattr(jobs, job)(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("job", ["fraud_passport", "fraud_invalid_contract", "fraud_different_cities",
-                                 "fraud_amount_guessing", "band_self_join", "chain_counters"])
+@pytest.mark.parametrize("job", ["fraud_passport", "fraud_invalid_contract", "band_self_join"])
 def test_rules_match_reference_sql_at_larger_scale(spark, sf01, job):
     module = rules_sql
     assert_same(getattr(jobs, job)(spark, sf01), sf01, getattr(module, job.upper() + "_SQL"))

@@ -152,3 +152,23 @@ def test_global_rank_shares_ties(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(ts)], "i int, t timestamp_ntz")
     got = {r["i"]: r["rank"] for r in global_rank(df, "t", "rank").collect()}
     assert got == {4: 1, 0: 2, 1: 2, 2: 4, 3: 5}
+
+
+def test_rows_without_card_or_time_keep_a_position(spark):
+    from cardwatch.operators.sequences import ordered_positions
+
+    rows = [("a", dt.datetime(2021, 3, 1, 10), "1"), ("a", None, "2"), (None, dt.datetime(2021, 3, 1, 9), "3"), (None, None, "4")]
+    got = ordered_positions(spark.createDataFrame(rows, "card_key string, ts timestamp_ntz, id string"), "card_key", "ts", "id").collect()
+    assert sorted((r["id"], r["rn"]) for r in got) == [("1", 2), ("2", 1), ("3", 2), ("4", 1)]
+
+
+def test_conflicting_ids_fail_even_when_they_are_facts_already(spark):
+    from cardwatch.operators.prepare import new_fact_rows
+
+    row = ("1", dt.datetime(2021, 3, 1), "5,00", "K", "PAYMENT", "SUCCESS", "T1")
+    changed = ("1", dt.datetime(2021, 3, 1), "6,00", *row[3:])
+    feed = spark.createDataFrame([(*row, "transactions_01032021.txt"), (*changed, "transactions_05032021.txt")],
+                                 "transaction_id string, transaction_date timestamp_ntz, amount string, card_num string, "
+                                 "oper_type string, oper_result string, terminal string, source_file string")
+    with pytest.raises(Exception, match="two different rows"):
+        new_fact_rows(feed, dt.date(2021, 3, 2)).collect()
