@@ -34,6 +34,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Length of the openings of pieces whose tables are shared, and how many are.
 OPENING, OPENINGS = 8, 150_000
 
+#: Texts held as Python strings at once.
+ROWS = 200
+
 
 def read_ranks(lines: bytes) -> dict[bytes, int]:
     """Token bytes to rank, from the content of a rank file (base64 token, space, rank)."""
@@ -155,7 +158,7 @@ def encode_texts(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", te
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _encoder(key, ranks.value)
-        for batch in batches:
+        for batch in (whole.slice(first, ROWS) for whole in batches for first in range(0, len(whole), ROWS)):
             rows, lists = [], []
             for packed in pairs.texts.encode(batch.column("text").fill_null("").to_pylist()):
                 ids = as_ids(packed)
