@@ -26,11 +26,12 @@ from cardwatch.operators.sequences import (band_partners, chain_interval_rows, c
                                            chains_listed, global_rank, latest_per_key,
                                            ordered_positions, qualifying_chains)
 from cardwatch.plans import rules
+from cardwatch.plans.warehouse import SCHEMAS
 from cardwatch.sources.tables import InputTables, latest_extract, up_to
 
 VALUE_COLUMNS = [c for c in config.TRANSACTION_COLUMNS if c != "transaction_id"]
 
-# Parameters of the jobs whose contract fixes an instant or a split date.
+# Default instants and dates of the jobs that need one.
 SINCE_DEFAULT = _dt.datetime(2026, 3, 15)
 VALIDITY_INSTANT = _dt.datetime(2026, 3, 15)
 HISTORY_SPLIT = _dt.date(2026, 3, 14)
@@ -57,58 +58,65 @@ def _rule_inputs(spark: SparkSession, folder: str, cutoff=None):
 
 
 # ---------------------------------------------------------------- fraud rules
+#
+# ``since`` is the first instant reported, ``cutoff`` the last file date loaded (None: all files).
 
-def fraud_passport(spark: SparkSession, folder: str) -> DataFrame:
+def fraud_passport(spark: SparkSession, folder: str, since: _dt.datetime = config.WATERMARK_SEED,
+                   cutoff: _dt.date | None = None, report_dt: _dt.datetime = config.DEFAULT_REPORT_DT,
+                   include_unlisted_expired: bool = False, one_row_per_transaction: bool = False) -> DataFrame:
     """Transactions made on a blacklisted or expired passport."""
-    t, tx, ow = _rule_inputs(spark, folder)
-    return rules.passport_hits(tx, ow, blacklist_entries(t.blacklist_feed))
+    t, tx, ow = _rule_inputs(spark, folder, cutoff)
+    return rules.passport_hits(tx, ow, blacklist_entries(up_to(t.blacklist_feed, cutoff)), since, report_dt,
+                               include_unlisted_expired, one_row_per_transaction)
 
 
 def fraud_passport_include_unlisted_expired(spark: SparkSession, folder: str) -> DataFrame:
     """The passport rule, also reporting expired passports never put on the blacklist."""
-    t, tx, ow = _rule_inputs(spark, folder)
-    return rules.passport_hits(tx, ow, blacklist_entries(t.blacklist_feed),
-                               include_unlisted_expired=True)
+    return fraud_passport(spark, folder, include_unlisted_expired=True)
 
 
 def fraud_passport_one_row_per_transaction(spark: SparkSession, folder: str) -> DataFrame:
     """The passport rule, reporting each transaction once however many entries match."""
-    t, tx, ow = _rule_inputs(spark, folder)
-    return rules.passport_hits(tx, ow, blacklist_entries(t.blacklist_feed),
-                               one_row_per_transaction=True)
+    return fraud_passport(spark, folder, one_row_per_transaction=True)
 
 
-def fraud_invalid_contract(spark: SparkSession, folder: str) -> DataFrame:
+def fraud_invalid_contract(spark: SparkSession, folder: str, since: _dt.datetime = config.WATERMARK_SEED,
+                           cutoff: _dt.date | None = None, report_dt: _dt.datetime = config.DEFAULT_REPORT_DT,
+                           valid_through_last_day: bool = False) -> DataFrame:
     """Transactions made on or after the end date of the card's account contract."""
-    _, tx, ow = _rule_inputs(spark, folder)
-    return rules.invalid_contract_hits(tx, ow)
+    _, tx, ow = _rule_inputs(spark, folder, cutoff)
+    return rules.invalid_contract_hits(tx, ow, since, report_dt, valid_through_last_day)
 
 
 def fraud_invalid_contract_through_last_day(spark: SparkSession, folder: str) -> DataFrame:
     """The invalid-contract rule with contracts valid through their whole end day."""
-    _, tx, ow = _rule_inputs(spark, folder)
-    return rules.invalid_contract_hits(tx, ow, valid_through_last_day=True)
+    return fraud_invalid_contract(spark, folder, valid_through_last_day=True)
 
 
-def fraud_different_cities(spark: SparkSession, folder: str) -> DataFrame:
+def fraud_different_cities(spark: SparkSession, folder: str, since: _dt.datetime = config.WATERMARK_SEED,
+                           cutoff: _dt.date | None = None,
+                           report_dt: _dt.datetime = config.DEFAULT_REPORT_DT) -> DataFrame:
     """One passport holder in two different cities within one hour."""
-    t, tx, ow = _rule_inputs(spark, folder)
-    return rules.different_cities_hits(tx, ow, terminal_cities(t.terminal_feed))
+    t, tx, ow = _rule_inputs(spark, folder, cutoff)
+    return rules.different_cities_hits(tx, ow, terminal_cities(up_to(t.terminal_feed, cutoff)), since, report_dt)
 
 
-def fraud_amount_guessing(spark: SparkSession, folder: str) -> DataFrame:
+def fraud_amount_guessing(spark: SparkSession, folder: str, since: _dt.datetime = config.WATERMARK_SEED,
+                          cutoff: _dt.date | None = None,
+                          report_dt: _dt.datetime = config.DEFAULT_REPORT_DT) -> DataFrame:
     """Falling amounts on one card with three rejects and a final success within 20 minutes."""
-    t, tx, ow = _rule_inputs(spark, folder)
-    known = known_card_keys(latest_extract(t.card_snapshot))
-    return rules.amount_guessing_hits(tx, ow, known)
+    t, tx, ow = _rule_inputs(spark, folder, cutoff)
+    return rules.amount_guessing_hits(tx, ow, known_card_keys(latest_extract(t.card_snapshot)), since, report_dt)
 
 
-def fraud_report_all_rules(spark: SparkSession, folder: str) -> DataFrame:
+def fraud_report_all_rules(spark: SparkSession, folder: str, since: _dt.datetime = config.WATERMARK_SEED,
+                           cutoff: _dt.date | None = None,
+                           report_dt: _dt.datetime = config.DEFAULT_REPORT_DT) -> DataFrame:
     """One pass of all four rules over the fully loaded warehouse, watermark at its seed."""
-    t, tx, ow = _rule_inputs(spark, folder)
+    t, tx, ow = _rule_inputs(spark, folder, cutoff)
     known = known_card_keys(latest_extract(t.card_snapshot))
-    return rules.all_rule_hits(tx, ow, known, blacklist_entries(t.blacklist_feed),
-                               terminal_cities(t.terminal_feed))
+    return rules.all_rule_hits(tx, ow, known, blacklist_entries(up_to(t.blacklist_feed, cutoff)),
+                               terminal_cities(up_to(t.terminal_feed, cutoff)), since, report_dt)
 
 
 def fraud_hits_by_rule_and_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,18 +243,17 @@ def interval_join(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- filters and scalar functions
 
-def filter_since_watermark(spark: SparkSession, folder: str) -> DataFrame:
+def filter_since_watermark(spark: SparkSession, folder: str, since: _dt.datetime = SINCE_DEFAULT) -> DataFrame:
     """Transaction facts at or after the watermark, whatever their file date."""
     tx = transactions(InputTables(spark, folder))
-    return tx.where(F.col("transaction_date") >= F.lit(SINCE_DEFAULT).cast("timestamp_ntz")).select(
+    return tx.where(F.col("transaction_date") >= F.lit(since).cast("timestamp_ntz")).select(
         "transaction_id", "transaction_date")
 
 
-def filter_past_validity(spark: SparkSession, folder: str) -> DataFrame:
+def filter_past_validity(spark: SparkSession, folder: str, instant: _dt.datetime = VALIDITY_INSTANT) -> DataFrame:
     """Accounts whose contract end date has been reached at the given instant."""
     acc = latest_extract(InputTables(spark, folder).account_snapshot)
-    instant = F.lit(VALIDITY_INSTANT).cast("timestamp_ntz")
-    return acc.where(reached("valid_to", instant)).select("account", "valid_to")
+    return acc.where(reached("valid_to", F.lit(instant).cast("timestamp_ntz"))).select("account", "valid_to")
 
 
 def clean_numeric(spark: SparkSession, folder: str) -> DataFrame:
@@ -375,19 +382,17 @@ def project_mapping(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Transaction feed rows with cleaned amounts and the source column dropped."""
-    return prepare.prepare_feed(InputTables(spark, folder).txn_feed, config.FEED_TRANSACTIONS,
-                                name_col="source_file")
+    return prepare.typed_rows(InputTables(spark, folder).txn_feed, SCHEMAS["stg_transactions"])
 
 
 def add_file_date(spark: SparkSession, folder: str) -> DataFrame:
     """Terminal rows with the business date of their file."""
-    return prepare.add_file_date(InputTables(spark, folder).terminal_feed, name_col="source_file")
+    return InputTables(spark, folder).terminal_feed.withColumn("date", prepare.file_date("source_file"))
 
 
 def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Blacklist rows without the configured source columns (absent names are ignored)."""
-    return prepare.drop_columns(InputTables(spark, folder).blacklist_feed,
-                                ["source_file", "source_path"])
+    return InputTables(spark, folder).blacklist_feed.drop("source_file", "source_path")
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
@@ -636,12 +641,12 @@ def max_watermark(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Bad transaction rows set aside with a reason; good rows go on to staging."""
-    from cardwatch.plans.nightly import new_warehouse, stage_transactions
+    from cardwatch.plans.nightly import new_warehouse
     feed = InputTables(spark, folder).txn_feed
     wh = new_warehouse(spark)
     wh.create("quarantine_transactions")
     wh.append("quarantine_transactions", prepare.quarantine_rows(feed))
-    stage_transactions(wh, prepare.good_rows(feed))
+    wh.replace("stg_transactions", prepare.validated_transactions(prepare.good_rows(feed)))
     return wh.read("quarantine_transactions")
 
 

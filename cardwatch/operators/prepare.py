@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwatch import config
@@ -20,55 +20,34 @@ from cardwatch.operators.keys import conflicting_keys, one_row_per_key
 
 VALUE_COLUMNS = [c for c in config.TRANSACTION_COLUMNS if c != "transaction_id"]
 
-# Cleaning configured per feed: numeric columns to clean, columns to add, columns to drop.
-FEED_PREPARATION = {
-    config.FEED_TRANSACTIONS: {"numeric_cols": ["amount"], "add_cols": [], "rm_cols": ["source_path"]},
-    config.FEED_TERMINALS: {"numeric_cols": [], "add_cols": ["date"], "rm_cols": ["source_path"]},
-    config.FEED_BLACKLIST: {"numeric_cols": [], "add_cols": [], "rm_cols": ["source_path"]},
-}
-
 
 def project_mapping(df: DataFrame, mapping: dict) -> DataFrame:
     """Select and rename columns by a ``{source: target}`` mapping."""
     return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
 
 
-def clean_numeric_columns(df: DataFrame, cols, on_error: str = "raise") -> DataFrame:
-    """Clean the listed amount columns to decimals; absent columns are skipped."""
-    for c in cols:
-        if c in df.columns:
-            df = df.withColumn(c, clean_amount(c, on_error))
-    return df
-
-
-def add_file_date(df: DataFrame, name_col: str = "source_path", out: str = "date") -> DataFrame:
-    """Add the business date from each row's file name; a missing or bad date stops the job."""
-    if name_col not in df.columns:
-        raise KeyError(f"column {name_col!r} is required to take dates from file names")
-    checked = F.when(F.col(name_col).isNull(), fail("row without a file name")).otherwise(
+def file_date(name_col: str) -> Column:
+    """The business date in each row's file name; a missing or bad date stops the job."""
+    return F.when(F.col(name_col).isNull(), fail("row without a file name")).otherwise(
         date_from_name(F.col(name_col)))
-    return df.withColumn(out, checked)
-
-
-def drop_columns(df: DataFrame, cols) -> DataFrame:
-    """Drop the listed columns, ignoring names that are absent."""
-    return df.drop(*[c for c in cols if c in df.columns])
 
 
-def prepare_feed(df: DataFrame, feed: str, name_col: str = "source_path",
-                 preparation: dict | None = None) -> DataFrame:
-    """Clean numbers, add columns, then drop columns, as configured for ``feed``.
+def typed_rows(rows: DataFrame, columns: str, name_col: str = "source_file") -> DataFrame:
+    """Feed rows with exactly the given columns, stated as Spark DDL such as ``amount decimal(18,2)``.
 
-    The column that carries the file name is dropped last, whatever it is named.
-    Unconfigured feeds pass through unchanged.
+    Texts wanted as decimals are cleaned as amounts. A date column that the
+    rows lack is the business date of their file.
     """
-    spec = (preparation or FEED_PREPARATION).get(feed)
-    if spec is None:
-        return df
-    df = clean_numeric_columns(df, spec.get("numeric_cols", []))
-    if "date" in spec.get("add_cols", []):
-        df = add_file_date(df, name_col)
-    return drop_columns(df, list(spec.get("rm_cols", [])) + [name_col])
+    have = dict(rows.dtypes)
+    out = []
+    for name, wanted in (column.split(" ") for column in columns.split(", ")):
+        if name not in have and wanted == "date":
+            out.append(file_date(name_col).alias(name))
+        elif wanted.startswith("decimal") and have[name] == "string":
+            out.append(clean_amount(name).alias(name))
+        else:
+            out.append(F.col(name).cast(wanted).alias(name))
+    return rows.select(*out)
 
 
 # ---------------------------------------------------------------- validation

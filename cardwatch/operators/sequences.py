@@ -183,7 +183,7 @@ def flagged_chain_rows(chains: DataFrame, key: str = "card_key", ts: str = "tran
                .select(key, tie, ts))
     ends = chains.where(F.col("_end").isNotNull()).select(
         key, F.col("_end")["tie"].alias(tie), F.col("_end")["ts"].alias(ts))
-    return rejects.unionByName(ends).dropDuplicates([tie])
+    return rejects.unionByName(ends).dropDuplicates([key, tie])
 
 
 def chain_starts(chains: DataFrame, key: str = "card_key", tie: str = "transaction_id") -> DataFrame:

@@ -27,10 +27,10 @@ from cardwatch import config
 from cardwatch.functions import date_from_name, fail, too_long
 from cardwatch.operators.history import insert_if_absent, scd2_merge
 from cardwatch.operators.owners import known_card_keys, owners_from_dimensions
-from cardwatch.operators.prepare import add_file_date, validated_transactions
-from cardwatch.plans import rules
-from cardwatch.plans.warehouse import (Warehouse, add_missing_watermarks, advance_watermark,
-                                       new_report_rows, run_concurrently)
+from cardwatch.operators.prepare import typed_rows, validated_transactions
+from cardwatch.plans import backlog
+from cardwatch.plans.warehouse import (SCHEMAS, Warehouse, add_missing_watermarks, advance_watermark,
+                                       run_concurrently)
 
 BANK_SPECS = (config.ACCOUNTS, config.CARDS, config.CLIENTS)
 
@@ -114,7 +114,6 @@ def stage(wh: Warehouse, name: str, batch: DataFrame) -> DataFrame:
     are the durable copy, and every consumer of a batch reads it once, so
     writing it out would only add a pass.
     """
-    from cardwatch.plans.warehouse import SCHEMAS
     cols = [c.split(" ")[0] for c in SCHEMAS[name].split(", ")]
     view = f"{name}_{wh.token}"
     batch.select(*cols).createOrReplaceTempView(view)
@@ -140,7 +139,7 @@ def stage_blacklist(wh: Warehouse, rows: DataFrame) -> DataFrame:
 
 def stage_terminals(wh: Warehouse, rows: DataFrame, name_col: str = "source_file") -> DataFrame:
     """Stage a terminal file with its business date taken from the file name."""
-    return stage(wh, "stg_terminals", add_file_date(rows, name_col))
+    return stage(wh, "stg_terminals", typed_rows(rows, SCHEMAS["stg_terminals"], name_col))
 
 
 def load_transactions(wh: Warehouse, staged: DataFrame, file_date: _dt.date | None = None) -> None:
@@ -164,6 +163,14 @@ def load_blacklist(wh: Warehouse, staged: DataFrame, file_date: _dt.date | None
     wh.append("fact_blacklist", new.withColumn("file_date", F.lit(file_date).cast("date")))
 
 
+def load_terminal_cities(wh: Warehouse, staged: DataFrame) -> None:
+    """Keep the city each file gives its terminals, missing ones too, which the history passes over."""
+    batch = staged.where(F.col("terminal_id").isNotNull()).select(
+        "terminal_id", "terminal_city", F.col("date").alias("file_date")).distinct()
+    wh.append("fact_terminal_cities", insert_if_absent(
+        wh.read("fact_terminal_cities"), batch, ["terminal_id", "file_date"], batch.columns))
+
+
 def merge_terminals(wh: Warehouse, staged: DataFrame) -> None:
     """Merge a staged terminal file into the terminal history."""
     wh.replace("dim_terminals", scd2_merge(wh.read("dim_terminals"), staged, config.TERMINALS))
@@ -187,8 +194,8 @@ def load_day(wh: Warehouse, feeds, files: dict, day: _dt.date | None = None) ->
         steps.append(lambda: load_blacklist(wh, stage_blacklist(
             wh, feeds.rows(config.FEED_BLACKLIST, [files[config.FEED_BLACKLIST]])), day))
     if config.FEED_TERMINALS in files:
-        steps.append(lambda: merge_terminals(wh, stage_terminals(
-            wh, feeds.rows(config.FEED_TERMINALS, [files[config.FEED_TERMINALS]]))))
+        terminals = stage_terminals(wh, feeds.rows(config.FEED_TERMINALS, [files[config.FEED_TERMINALS]]))
+        steps += [lambda: load_terminal_cities(wh, terminals), lambda: merge_terminals(wh, terminals)]
     run_concurrently(steps)
 
 
@@ -244,32 +251,30 @@ def run_nightly(spark: SparkSession, wh: Warehouse, feeds, bank: dict | None,
     return len(days)
 
 
-def _report_inputs(wh: Warehouse, days: list, lookback: bool):
-    """The dates to report with their since values, the earliest time they read, facts and blacklist."""
-    from cardwatch.plans import backlog
-
-    ledger = wh.read("meta_ledger").select("business_date", "feed").distinct().collect()
-    txn_days = {r[0] for r in ledger if r[1] == config.FEED_TRANSACTIONS}
-    before = [d for d in txn_days if d < days[0]]
-    start = _dt.datetime.combine(max(before), _dt.time()) if before else config.WATERMARK_SEED
-    dates = backlog.report_dates(days, txn_days, start, lookback)
-    earliest = min(r.earliest for r in dates)
-    facts = wh.transactions_since(earliest).select(
-        *[F.col(d).alias(s) for s, d in config.TRANSACTION_MAPPING.items()], "file_date")
-    blacklist = wh.read("fact_blacklist").select(F.col("passport_num").alias("passport"),
-                                                 F.col("entry_dt").alias("date"), "file_date")
-    return dates, earliest, facts, blacklist
+def unreported_files(wh: Warehouse) -> list:
+    """Loaded files that no report has covered yet: (business_date, feed, file_name)."""
+    return [tuple(r) for r in wh.read("meta_ledger").join(wh.read("meta_reported"), "file_name", "left_anti").select(
+        "business_date", "feed", "file_name").collect()]
 
 
-def report_rows_for(wh: Warehouse, owners: DataFrame, known: DataFrame, days: list,
+def report_rows_for(wh: Warehouse, owners: DataFrame, known: DataFrame, days: list, files: list,
                     report_dt: _dt.datetime, lookback: bool = False,
                     tuning: config.Tuning = config.DEFAULT_TUNING) -> DataFrame:
-    """Report rows the given loaded dates add beyond the report, each date judged as of its night."""
-    from cardwatch.plans import backlog
+    """Report rows the given loaded dates add beyond the report, each date judged as of its night.
 
-    dates, earliest, facts, blacklist = _report_inputs(wh, sorted(days), lookback)
-    hits = backlog.backlog_hits(facts, owners, known, blacklist, wh.read("dim_terminals"), dates,
-                                report_dt, tuning)
+    ``files`` are the :func:`unreported_files`.
+    """
+    txn_days = {r[0] for r in wh.read("meta_ledger").where(F.col("feed") == config.FEED_TRANSACTIONS).select(
+        "business_date").distinct().collect()}
+    dates = backlog.report_dates(days, txn_days, lookback)
+    earliest = min(d["earliest"] for d in dates)
+    facts = wh.transactions_since(earliest).select(
+        *[F.col(d).alias(s) for s, d in config.TRANSACTION_MAPPING.items()], "file_date")
+    blacklist = wh.read("fact_blacklist").select(F.col("passport_num").alias("passport"),
+                                                 F.col("entry_dt").alias("date"), "file_date")
+    new_files = {feed: [d for d, f, _ in files if f == feed] for feed in config.FEED_ORDER}
+    hits = backlog.backlog_hits(facts, owners, known, blacklist, wh.read("fact_terminal_cities"), dates,
+                                new_files, report_dt, tuning)
     return backlog.rows_to_add(hits, wh.read("rep_fraud"), report_dt, earliest)
 
 
@@ -280,16 +285,16 @@ def report_backlog(wh: Warehouse, owners: DataFrame, known: DataFrame, report_dt
     a file since it was last reported.
 
     Each date is judged as its own night would have judged it (see
-    :mod:`cardwatch.plans.backlog`). The dates are marked after their rows are
+    :mod:`cardwatch.plans.backlog`). The files are marked after the rows are
     appended, so a run that dies in between reports them again, adding nothing.
     """
-    loaded = dict(wh.read("meta_ledger").groupBy("business_date").count().collect())
-    reported = dict(wh.read("meta_reported").groupBy("business_date").agg(F.max("files")).collect())
-    todo = sorted(d for d, files in loaded.items() if files > reported.get(d, 0) and (before is None or d < before))
+    files = unreported_files(wh)
+    todo = [f for f in files if before is None or f[0] < before]
     if not todo:
         return
-    wh.append("rep_fraud", report_rows_for(wh, owners, known, todo, report_dt, lookback, tuning))
-    wh.append("meta_reported", wh.spark.createDataFrame([(d, loaded[d]) for d in todo], "business_date date, files long"))
+    days = sorted({d for d, _, _ in todo})
+    wh.append("rep_fraud", report_rows_for(wh, owners, known, days, files, report_dt, lookback, tuning))
+    wh.append("meta_reported", wh.spark.createDataFrame([(name,) for _, _, name in todo], "file_name string"))
 
 
 def new_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:

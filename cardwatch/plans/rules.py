@@ -14,13 +14,20 @@ Every rule takes ``since`` (report only transactions at or after it) and
 ``report_dt`` and returns the six report columns. The bank tables are joined
 to each other (and to the blacklist) before they meet the transactions, so the
 large side is shuffled once per rule.
+
+Two variations hold for all rules:
+
+* Owners and known cards with ``held_from`` and ``held_until`` dates count only
+  for transactions from the one date up to, not including, the other.
+* With ``by``, a rule runs separately for each value of those columns, which
+  transactions, blacklist and cities carry; ``since`` may then be one of them.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch import config
@@ -29,19 +36,33 @@ from cardwatch.operators.sequences import (band_partners, flagged_chain_rows,
                                            qualifying_chains)
 
 
-def report_rows(df: DataFrame, event_type: str, report_dt: _dt.datetime,
-                ts: str = "transaction_date") -> DataFrame:
-    """Project rule hits onto the report's six columns."""
+def report_rows(df: DataFrame, event_type: str, report_dt: _dt.datetime, by=()) -> DataFrame:
+    """Project rule hits onto the report's six columns, and those of ``by``."""
     return df.select(
-        F.col(ts).alias("event_dt"), F.col("passport_num").alias("passport"), "fio", "phone",
+        F.col("transaction_date").alias("event_dt"), F.col("passport_num").alias("passport"), "fio", "phone",
         F.lit(event_type).alias("event_type"),
-        F.lit(report_dt).cast("timestamp_ntz").alias("report_dt"))
+        F.lit(report_dt).cast("timestamp_ntz").alias("report_dt"), *by)
 
 
-def _since(df: DataFrame, since, ts: str = "transaction_date") -> DataFrame:
+def _since(df: DataFrame, since, earlier_seconds: int = 0) -> DataFrame:
+    # ``since`` is an instant, a column or None for no bound.
     if since is None:
         return df
-    return df.where(F.col(ts) >= F.lit(since).cast("timestamp_ntz"))
+    bound = since if isinstance(since, Column) else F.lit(since).cast("timestamp_ntz")
+    return df.where(F.col("transaction_date") >= bound - F.expr(f"INTERVAL {earlier_seconds} SECONDS"))
+
+
+def _with_card(t: DataFrame, held: DataFrame, by=(), how: str = "inner") -> DataFrame:
+    # Join on the card's key, and on the time it was held where ``held`` states it.
+    dated = "held_from" in held.columns
+    held = held.withColumnsRenamed({c: f"_{c}" for c in ("card_key", "held_from", "held_until", *by)})
+    match = F.col("card_key") == F.col("_card_key")
+    for c in by:
+        match = match & (F.col(c) == F.col(f"_{c}"))
+    if dated:
+        day = F.to_date("transaction_date")
+        match = match & (F.col("_held_from") <= day) & (day < F.col("_held_until"))
+    return t.join(held, match, how).drop("_card_key", "_held_from", "_held_until", *[f"_{c}" for c in by])
 
 
 def _keyed(txns: DataFrame, cols=()) -> DataFrame:
@@ -49,12 +70,12 @@ def _keyed(txns: DataFrame, cols=()) -> DataFrame:
                        card_key("card_num").alias("card_key"))
 
 
-# ---------------------------------------------------------------- R1
+# ---------------------------------------------------------------- passports
 
 def passport_hits(txns: DataFrame, owners: DataFrame, blacklist: DataFrame,
                   since=config.WATERMARK_SEED, report_dt=config.DEFAULT_REPORT_DT,
                   include_unlisted_expired: bool = False,
-                  one_row_per_transaction: bool = False) -> DataFrame:
+                  one_row_per_transaction: bool = False, by=()) -> DataFrame:
     """Transactions on a blacklisted or expired passport.
 
     One row per transaction and matching blacklist entry, where the entry date
@@ -63,33 +84,31 @@ def passport_hits(txns: DataFrame, owners: DataFrame, blacklist: DataFrame,
     were never listed; ``one_row_per_transaction`` reports a transaction once
     however many entries match.
     """
-    listed = owners.join(blacklist.select(F.col("passport").alias("passport_num"),
-                                          F.col("date").alias("entry_dt")), "passport_num")
+    entries = blacklist.select(F.col("passport").alias("passport_num"), F.col("date").alias("entry_dt"), *by)
+    listed = owners.join(entries, "passport_num")
     if one_row_per_transaction:
         # The earliest entry decides whether any entry has been reached.
-        listed = listed.groupBy(*owners.columns).agg(F.min("entry_dt").alias("entry_dt"))
-    t = _since(_keyed(txns), since)
-    hits = t.join(listed, "card_key").where(
+        listed = listed.groupBy(*owners.columns, *by).agg(F.min("entry_dt").alias("entry_dt"))
+    t = _since(_keyed(txns, by), since)
+    hits = _with_card(t, listed, by).where(
         reached("entry_dt", "transaction_date") | reached("passport_valid_to", "transaction_date"))
-    if one_row_per_transaction:
-        hits = hits.dropDuplicates(["transaction_id"])
-    out = report_rows(hits, config.EVENT_PASSPORT, report_dt)
     if include_unlisted_expired:
-        unlisted = owners.where(F.col("passport_valid_to").isNotNull()).join(
-            blacklist.select(F.col("passport").alias("passport_num")).distinct(),
-            "passport_num", "left_anti")
-        extra = t.join(unlisted, "card_key").where(reached("passport_valid_to", "transaction_date"))
+        expired = _with_card(t, owners.where(F.col("passport_valid_to").isNotNull())).where(
+            reached("passport_valid_to", "transaction_date"))
+        unlisted = expired.join(entries.drop("entry_dt").distinct(), ["passport_num", *by], "left_anti")
         if one_row_per_transaction:
-            extra = extra.dropDuplicates(["transaction_id"])
-        out = out.unionByName(report_rows(extra, config.EVENT_PASSPORT, report_dt))
-    return out
+            hits, unlisted = (h.dropDuplicates(["transaction_id", *by]) for h in (hits, unlisted))
+        hits = hits.drop("entry_dt").unionByName(unlisted)
+    elif one_row_per_transaction:
+        hits = hits.dropDuplicates(["transaction_id", *by])
+    return report_rows(hits, config.EVENT_PASSPORT, report_dt, by)
 
 
-# ---------------------------------------------------------------- R2
+# ---------------------------------------------------------------- ended contracts
 
 def invalid_contract_hits(txns: DataFrame, owners: DataFrame, since=config.WATERMARK_SEED,
                           report_dt=config.DEFAULT_REPORT_DT,
-                          valid_through_last_day: bool = False) -> DataFrame:
+                          valid_through_last_day: bool = False, by=()) -> DataFrame:
     """Transactions on or after the end date of the card's account contract.
 
     By default a contract is invalid from the first instant of its end day;
@@ -97,27 +116,25 @@ def invalid_contract_hits(txns: DataFrame, owners: DataFrame, since=config.WATER
     """
     test = passed if valid_through_last_day else reached
     ended = owners.where(F.col("valid_to").isNotNull())
-    hits = _since(_keyed(txns), since).join(ended, "card_key").where(
-        test("valid_to", "transaction_date"))
-    return report_rows(hits, config.EVENT_INVALID_CONTRACT, report_dt)
+    hits = _with_card(_since(_keyed(txns, by), since), ended).where(test("valid_to", "transaction_date"))
+    return report_rows(hits, config.EVENT_INVALID_CONTRACT, report_dt, by)
 
 
-# ---------------------------------------------------------------- R3
+# ---------------------------------------------------------------- different cities
 
-def located_transactions(txns: DataFrame, owners: DataFrame, cities: DataFrame) -> DataFrame:
+def located_transactions(txns: DataFrame, owners: DataFrame, cities: DataFrame, by=()) -> DataFrame:
     """Transactions with the owner's passport and the terminal's city; rows lacking either drop."""
-    t = _keyed(txns, ["terminal"])
-    o = owners.where(F.col("passport_num").isNotNull()).select(
-        "card_key", "passport_num", "fio", "phone")
+    o = owners.where(F.col("passport_num").isNotNull()).drop(
+        "card_num", "account", "client_id", "valid_to", "passport_valid_to")
     c = cities.where(F.col("terminal_city").isNotNull()).select(
-        F.col("terminal_id").alias("terminal"), "terminal_city")
-    return t.join(c, "terminal").join(o, "card_key")
+        F.col("terminal_id").alias("terminal"), "terminal_city", *by)
+    return _with_card(_keyed(txns, ["terminal", *by]).join(c, ["terminal", *by]), o)
 
 
 def different_cities_hits(txns: DataFrame, owners: DataFrame, cities: DataFrame,
                           since=config.WATERMARK_SEED, report_dt=config.DEFAULT_REPORT_DT,
                           window_seconds: int = config.CITY_WINDOW_SECONDS,
-                          tuning: config.Tuning = config.DEFAULT_TUNING) -> DataFrame:
+                          tuning: config.Tuning = config.DEFAULT_TUNING, by=()) -> DataFrame:
     """Transactions of one passport holder with another in a different city within the window.
 
     Partners may be on any card and before ``since``; only the rows at or after
@@ -125,31 +142,45 @@ def different_cities_hits(txns: DataFrame, owners: DataFrame, cities: DataFrame,
     ``since - window`` on can be partners of a reported row, so older ones are
     never read.
     """
-    t = txns
-    if since is not None:
-        t = _since(txns, since - _dt.timedelta(seconds=window_seconds))
-    located = located_transactions(t, owners, cities)
-    partners = band_partners(located, "passport_num", "transaction_date", "terminal_city",
-                             window_seconds, tuning)
+    located = located_transactions(_since(txns, since, window_seconds), owners, cities, by)
+    partners = band_partners(located.withColumn("_person", F.struct("passport_num", *by)), "_person",
+                             "transaction_date", "terminal_city", window_seconds, tuning)
     hits = _since(partners.where(F.col("partners") >= 1), since)
-    return report_rows(hits, config.EVENT_DIFFERENT_CITIES, report_dt).distinct()
+    return report_rows(hits, config.EVENT_DIFFERENT_CITIES, report_dt, by).distinct()
 
 
-# ---------------------------------------------------------------- R4
+# ---------------------------------------------------------------- amount guessing
 
 def chain_transactions(txns: DataFrame, known_cards: DataFrame, since=config.WATERMARK_SEED,
-                       amount_col: str = "amount") -> DataFrame:
+                       amount_col: str = "amount", by=()) -> DataFrame:
     """Transactions of cards known to the bank, since the watermark, with cleaned amounts.
 
-    ``known_cards`` holds distinct ``card_key`` values; a semi-join keeps each
+    ``known_cards`` holds ``card_key`` values; a semi-join keeps each
     transaction once even when two cards trim to one key.
     """
     typed = dict(txns.dtypes)[amount_col].startswith("decimal")
     amt = F.col(amount_col) if typed else clean_amount(amount_col)
     t = _since(txns, since).select(
         "transaction_id", "transaction_date", card_key("card_num").alias("card_key"),
-        amt.alias("amt"), "oper_result")
-    return t.join(known_cards, "card_key", "left_semi")
+        amt.alias("amt"), "oper_result", *by)
+    return _with_card(t, known_cards, how="left_semi")
+
+
+def guessing_transactions(txns: DataFrame, known_cards: DataFrame, since=config.WATERMARK_SEED,
+                          window_seconds: int = config.CHAIN_WINDOW_SECONDS,
+                          min_length: int = config.CHAIN_MIN_LENGTH,
+                          min_rejects: int = config.CHAIN_MIN_REJECTS,
+                          tuning: config.Tuning = config.DEFAULT_TUNING, by=()) -> DataFrame:
+    """Transactions flagged as amount guessing: card_key, transaction_id, transaction_date.
+
+    For each start, its longest qualifying chain is taken; its final success
+    and its rejects are flagged.
+    """
+    t = chain_transactions(txns, known_cards, since, by=by)
+    t = t.withColumn("_card", F.struct("card_key", *by))
+    chains = qualifying_chains(t, key="_card", window_seconds=window_seconds, min_length=min_length,
+                               min_rejects=min_rejects, tuning=tuning)
+    return flagged_chain_rows(chains, key="_card").select("_card.*", "transaction_id", "transaction_date")
 
 
 def amount_guessing_hits(txns: DataFrame, owners: DataFrame, known_cards: DataFrame,
@@ -157,24 +188,19 @@ def amount_guessing_hits(txns: DataFrame, owners: DataFrame, known_cards: DataFr
                          window_seconds: int = config.CHAIN_WINDOW_SECONDS,
                          min_length: int = config.CHAIN_MIN_LENGTH,
                          min_rejects: int = config.CHAIN_MIN_REJECTS,
-                         tuning: config.Tuning = config.DEFAULT_TUNING) -> DataFrame:
+                         tuning: config.Tuning = config.DEFAULT_TUNING, by=()) -> DataFrame:
     """Amount guessing: falling amounts with enough rejects and a final success in the window.
 
-    For each start, its longest qualifying chain is taken; its final success
-    and its rejects are reported, one row per flagged transaction and owner.
+    One row per flagged transaction and owner.
     """
-    t = chain_transactions(txns, known_cards, since)
-    chains = qualifying_chains(t, window_seconds=window_seconds, min_length=min_length,
-                               min_rejects=min_rejects, tuning=tuning)
-    flagged = flagged_chain_rows(chains)
-    hits = flagged.join(owners.select("card_key", "passport_num", "fio", "phone"), "card_key")
-    return report_rows(hits, config.EVENT_AMOUNT_GUESSING, report_dt)
+    flagged = guessing_transactions(txns, known_cards, since, window_seconds, min_length, min_rejects, tuning, by)
+    return report_rows(_with_card(flagged, owners), config.EVENT_AMOUNT_GUESSING, report_dt, by)
 
 
 def all_rule_hits(txns: DataFrame, owners: DataFrame, known_cards: DataFrame,
                   blacklist: DataFrame, cities: DataFrame, since=config.WATERMARK_SEED,
                   report_dt=config.DEFAULT_REPORT_DT, city_since=None, chain_since=None,
-                  tuning: config.Tuning = config.DEFAULT_TUNING) -> DataFrame:
+                  tuning: config.Tuning = config.DEFAULT_TUNING, by=()) -> DataFrame:
     """Multiset union of the four rules' hits.
 
     ``city_since`` and ``chain_since`` default to ``since``; a daily run with
@@ -183,12 +209,11 @@ def all_rule_hits(txns: DataFrame, owners: DataFrame, known_cards: DataFrame,
     """
     city_since = since if city_since is None else city_since
     chain_since = since if chain_since is None else chain_since
-    return (passport_hits(txns, owners, blacklist, since, report_dt)
-            .unionByName(invalid_contract_hits(txns, owners, since, report_dt))
-            .unionByName(different_cities_hits(txns, owners, cities, city_since, report_dt,
-                                               tuning=tuning))
-            .unionByName(amount_guessing_hits(txns, owners, known_cards, chain_since, report_dt,
-                                              tuning=tuning)))
+    return (passport_hits(txns, owners, blacklist, since, report_dt, by=by)
+            .unionByName(invalid_contract_hits(txns, owners, since, report_dt, by=by))
+            .unionByName(different_cities_hits(txns, owners, cities, city_since, report_dt, tuning=tuning, by=by))
+            .unionByName(amount_guessing_hits(txns, owners, known_cards, chain_since, report_dt, tuning=tuning,
+                                              by=by)))
 
 
 def hits_by_rule_and_day(report: DataFrame) -> DataFrame:

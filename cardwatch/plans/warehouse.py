@@ -52,6 +52,7 @@ SCHEMAS = {
                          "amt decimal(18,2), oper_result string, terminal string, file_date date, "
                          "trans_day date",
     "fact_blacklist": "passport_num string, entry_dt date, file_date date",
+    "fact_terminal_cities": "terminal_id string, terminal_city string, file_date date",
     "rep_fraud": "event_dt timestamp_ntz, passport string, fio string, phone string, event_type string, "
                  "report_dt timestamp_ntz, event_day date",
     "meta_watermarks": "table_name string, max_update_dt timestamp_ntz",
@@ -59,7 +60,7 @@ SCHEMAS = {
     "quarantine_transactions": "transaction_id string, source_file string, reason string",
     "sink_transactions": "trans_id string, trans_date timestamp_ntz, card_num string, oper_type string, "
                          "amt decimal(18,2), oper_result string, terminal string",
-    "meta_reported": "business_date date, files long",
+    "meta_reported": "file_name string",
     "meta_landed": "file_name string, feed string, business_date date, path string",
     "rep_provisional": "event_dt timestamp_ntz, passport string, fio string, phone string, "
                        "event_type string, report_dt timestamp_ntz, event_day date",
@@ -71,11 +72,11 @@ SCHEMAS = {
 }
 APPENDED = {"fact_transactions": ["trans_day"], "fact_blacklist": [], "rep_fraud": ["event_day"],
             "meta_ledger": [], "quarantine_transactions": [], "sink_transactions": [],
-            "meta_landed": [], "stream_city_hits": [], "meta_reported": []}
+            "meta_landed": [], "stream_city_hits": [], "meta_reported": [], "fact_terminal_cities": []}
 REPLACED = [n for n in SCHEMAS if n not in APPENDED]
 # Tables of the nightly job (the others serve single jobs and streams).
 NIGHTLY_TABLES = ("dim_terminals", "dim_clients", "dim_accounts", "dim_cards", "fact_transactions",
-                  "fact_blacklist", "rep_fraud", "meta_watermarks", "meta_ledger", "meta_reported",
+                  "fact_blacklist", "fact_terminal_cities", "rep_fraud", "meta_watermarks", "meta_ledger", "meta_reported",
                   "lk_owners")
 
 
