@@ -175,6 +175,17 @@ def test_a_late_blacklist_is_judged_by_the_next_run(spark, scenario):
     assert {r[0] for r in wh.read("rep_fraud").select("report_dt").collect()} <= {today, today - dt.timedelta(days=1)}
 
 
+def test_a_late_date_is_judged_over_all_that_has_arrived(spark, scenario):
+    feeds, bank = scenario
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    transactions = feeds.feeds[config.FEED_TRANSACTIONS]
+    early = transactions.where("source_file != 'transactions_01032021.txt'")
+    run_nightly(spark, wh, TableFeeds({**feeds.feeds, config.FEED_TRANSACTIONS: early}), bank)
+    assert run_nightly(spark, wh, feeds, bank) == 1
+    # The next day's rows are there already, so what crosses midnight is seen whole.
+    assert report(wh) == expected(lookback=True)
+
+
 def test_a_rule_stream_that_dies_catches_up(spark, monkeypatch):
     from cardwatch.streaming.file_stream import run_chain_stream
 
