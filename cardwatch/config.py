@@ -102,14 +102,12 @@ TERMINALS = HistorySpec(
     mapping={"terminal_id": "terminal_id", "terminal_type": "terminal_type",
              "terminal_city": "terminal_city", "terminal_address": "terminal_address"},
     change_col="date")
-HISTORY_SPECS = {s.name: s for s in (CLIENTS, ACCOUNTS, CARDS, TERMINALS)}
 
 # Fact loads: staging column -> fact column.
 TRANSACTION_MAPPING = {
     "transaction_id": "trans_id", "transaction_date": "trans_date", "card_num": "card_num",
     "oper_type": "oper_type", "amount": "amt", "oper_result": "oper_result", "terminal": "terminal",
 }
-BLACKLIST_MAPPING = {"passport": "passport_num", "date": "entry_dt"}
 
 # Character limits of the warehouse columns.
 TRANSACTION_LIMITS = {"transaction_id": 12, "card_num": 20, "oper_type": 8,
