@@ -66,7 +66,7 @@ def fit_languages(labelled: DataFrame, sample_per_language: int = 300) -> tuple[
                 sums[lang] = sums.get(lang, 0) + np.bincount(trigrams(data), minlength=SLOTS)
         for lang, counts in sums.items():
             slots = np.flatnonzero(counts)
-            yield pa.record_batch([pa.array([lang] * len(slots)), pa.array(slots), pa.array(counts[slots])], ["lang", "slot", "n"])
+            yield pa.record_batch([pa.array([lang] * len(slots), pa.string()), pa.array(slots), pa.array(counts[slots])], ["lang", "slot", "n"])
 
     counts = rows.mapInArrow(counted, "lang string, slot long, n long").groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counts["lang"].unique())

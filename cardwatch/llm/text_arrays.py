@@ -40,14 +40,17 @@ def mix64(x: np.ndarray) -> np.ndarray:
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, offsets, bytes)`` over runs of rows of a string column.
 
-    A run holds ``limit`` bytes or less, or one longer text. Null texts are empty.
+    A run holds ``limit`` bytes or less, or one longer text; with a limit of 0 every row is a run of
+    its own. Null texts are empty.
     """
     column = column.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
+        last = first + 1
+        if limit:
+            last = max(last, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
         yield first, offsets[first:last + 1] - offsets[first], data[offsets[first]:offsets[last]]
         first = last
 
