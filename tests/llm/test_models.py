@@ -36,6 +36,17 @@ def test_toxicity_learns_sentences_from_documents(spark):
     assert score_toxicity(docs.filter("false"), train_toxicity(docs, docs.filter("false")), ["doc_id"]).count() == 0
 
 
+def test_long_clean_texts_stay_clean(spark):
+    rows = [(k, prose(60, 25) + (" he is a badword! " if k % 10 == 0 and k % 200 else " ") + prose(20, 25), int(k % 10 == 0)) for k in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    # As many toxic as clean documents are drawn; a tenth of all are toxic, and one in 20 of those shows no reason.
+    model = train_toxicity(docs, docs.select("doc_id", "toxic"), sample_per_label=300)
+    texts = [". ".join(prose(6, 25) for _ in range(8000)), "", "fine. " * 50 + "he is a badword!"]
+    got = score_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model, ["doc_id"]).orderBy("doc_id").collect()
+    assert got[0].score < 0.05 and got[1].score < 0.05 and got[2].score > 0.5
+    assert [r.toxic_sentences for r in got] == [[], [], ["he is a badword!"]]
+
+
 def test_fingerprints_survive_edits(spark):
     text = prose(2000)
     moved = "new start " + text[:3000] + " inserted " + text[3000:]
