@@ -9,8 +9,9 @@ the domain on all pages, the more so the fewer pages it has.
 The trigram models are fitted on a bounded sample, ``sample_per_language`` labelled documents of each
 language; all counts are over every page.
 
-Defined results: null pages and pages without text are decided by the other evidence; null urls
-share an empty host; without labelled documents the language is null.
+Defined results: null pages and pages whose text has no letters are decided by the other evidence,
+have no ``text_lang`` and count nowhere; null urls share an empty host; without labelled documents
+the language is null.
 """
 
 from __future__ import annotations
@@ -36,10 +37,15 @@ _LETTER = np.where(LETTERS, np.arange(256), 32).astype(np.uint32)
 _LETTER[65:91] += 32
 
 
-def trigrams(data: np.ndarray) -> np.ndarray:
-    """Slot of the three bytes that end at each byte; whatever isn't a letter counts as a space."""
+def trigrams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slot of the three bytes that end at each byte, for those with a letter, and the places of these bytes.
+
+    Whatever isn't a letter counts as a space.
+    """
     padded = np.concatenate([np.full(2, 32, np.uint32), _LETTER[data]])
-    return ((padded[:-2] * 65599 + padded[1:-1]) * 65599 + padded[2:]) * np.uint32(2654435761) >> np.uint32(16)
+    a, b, c = padded[:-2], padded[1:-1], padded[2:]
+    at = np.flatnonzero((a != 32) | (b != 32) | (c != 32))
+    return ((a[at] * 65599 + b[at]) * 65599 + c[at]) * np.uint32(2654435761) >> np.uint32(16), at
 
 
 def visible_text(html: Column) -> Column:
@@ -63,7 +69,7 @@ def fit_languages(labelled: DataFrame, sample_per_language: int = 300) -> tuple[
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, (_, _, data) in zip(batch.column("lang").to_pylist(), text_slices(batch.column("text"), limit=0)):
-                sums[lang] = sums.get(lang, 0) + np.bincount(trigrams(data), minlength=SLOTS)
+                sums[lang] = sums.get(lang, 0) + np.bincount(trigrams(data)[0], minlength=SLOTS)
         for lang, counts in sums.items():
             slots = np.flatnonzero(counts)
             yield pa.record_batch([pa.array([lang] * len(slots), pa.string()), pa.array(slots), pa.array(counts[slots])], ["lang", "slot", "n"])
@@ -76,8 +82,8 @@ def fit_languages(labelled: DataFrame, sample_per_language: int = 300) -> tuple[
 
 
 def _by_language(guess: Column, languages: int) -> Column:
-    """Number of rows for each guessed language, as an array."""
-    return F.array(*(F.sum((guess == k).cast("double")) for k in range(languages)))
+    """Number of rows for each guessed language, as an array; null guesses count for none."""
+    return F.array(*(F.count_if(guess == k).cast("double") for k in range(languages)))
 
 
 def _lean(counts: str, broader: str) -> Column:
@@ -100,11 +106,13 @@ def identify_languages(pages: DataFrame, labelled: DataFrame, sample_per_languag
         for batch in batches:
             out = np.zeros((len(batch), n))
             for first, offsets, data in text_slices(batch.column("text")):
-                slots, filled = trigrams(data), np.flatnonzero(np.diff(offsets))
-                sizes = np.diff(offsets)[filled]
+                slots, at = trigrams(data)
+                begins = np.searchsorted(at, offsets)
+                filled = np.flatnonzero(np.diff(begins))
+                sizes = np.diff(begins)[filled]
                 for k in range(n):
                     if len(filled):
-                        mean = np.add.reduceat(model.value[k][slots].astype(np.float64), offsets[filled]) / sizes
+                        mean = np.add.reduceat(model.value[k][slots].astype(np.float64), begins[filled]) / sizes
                         out[first + filled, k] = mean * np.minimum(sizes, INDEPENDENT)
             arrays = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * n, pa.array(out.ravel()))
             yield pa.record_batch([*(batch.column(c) for c in kept), arrays], [*kept, "text_says"])
@@ -114,7 +122,9 @@ def identify_languages(pages: DataFrame, labelled: DataFrame, sample_per_languag
                         visible_text(F.col("html")).alias("text"))
     scored = stored(seen.mapInArrow(likelihoods, f"page_id {pages.schema['page_id'].dataType.simpleString()}, host string, "
                                                  "declared string, text_says array<double>")
-                    .withColumn("guess", F.array_position("text_says", F.array_max("text_says")).cast("int") - 1)
+                    # Only texts without letters have no log probability below 0.
+                    .withColumn("guess", F.when(F.array_max("text_says") < 0,
+                                                F.array_position("text_says", F.array_max("text_says")).cast("int") - 1))
                     .withColumn("suffix", F.substring_index("host", ".", -1))
                     .withColumn("domain", F.substring_index("host", ".", -2)), "page-evidence")
     guess = F.col("guess")

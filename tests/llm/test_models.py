@@ -69,6 +69,18 @@ def test_languages_are_told_apart(spark):
     assert identify_languages(pages, docs.filter("false")).filter("lang is null").count() == 62
 
 
+def test_pages_without_letters_are_decided_by_markup_and_host(spark):
+    # Texts of the first language by name are the densest in spaces, which must not speak for it.
+    docs = spark.createDataFrame([(k, prose(50, prefix=p).replace(" ", gap), p) for k, (p, gap) in enumerate([("bar", "     "), ("foo", " ")] * 30)],
+                                 "doc_id long, text string, lang string")
+    html = [(k, f"http://{p}{k % 3}.example.{p}/", f"<html lang='{p}'><p>{prose(30, prefix=p)}") for k, p in enumerate(["foo", "bar"] * 20)]
+    bare = [(100 + k, f"http://foo{k % 3}.example.foo/", "<html lang='foo'>" + "<div> 1 </div>" * (k % 2 * 50)) for k in range(200)]
+    pages = spark.createDataFrame(html + bare, "page_id long, url string, html string")
+    got = {r.page_id: r for r in identify_languages(pages, docs).collect()}
+    assert all(got[k].lang == "foo" and got[k].text_lang is None for k, _, _ in bare)
+    assert all(got[k].lang == got[k].text_lang == p for k, p in enumerate(["foo", "bar"] * 20))
+
+
 def test_language_model_scores(spark):
     rows = [(k, prose(40, 200, "le" if k % 2 else "th"), "clash") for k in range(400)] + [(900, None, ""), (901, "", ""), (902, "UNSEEN \x1c", "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, hash string")
