@@ -7,6 +7,8 @@ a word of the group. The state is carried from window to window, so a document i
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 STATE, CLASSES, MEMBERS, FORMS = 24, 32, 32, 64
@@ -66,23 +68,21 @@ class GatedModel:
                     back[some] += inner @ self.weights["members"][k].T
         return found if slopes is None else back[:, :STATE]
 
-    def train(self, texts: list[np.ndarray], end: int, passes: int = 4, streams: int = 64, rate: float = 0.01) -> None:
-        """Fit to texts (token arrays that close with ``end``) by backpropagation through ``WINDOW`` steps.
+    def train(self, chunks: Iterable[np.ndarray], end: int, rate: float = 0.01, streams: int = 128) -> int:
+        """Fit to chunks of texts (tokens, each text closed with ``end``) by backpropagation through ``WINDOW`` steps.
 
-        The texts are laid end to end in at most ``streams`` parallel streams; the state is carried between windows and
-        cleared where a text begins.
+        A chunk is laid out in at most ``streams`` parallel streams, the last filled up from the chunk's start; the state is
+        carried between windows and cleared where a text begins. Returns the number of tokens learnt from.
         """
-        tokens = np.concatenate([[end], *texts]) if texts else np.zeros(1, int)
-        streams = max(1, min(streams, (len(tokens) - 1) // (100 * WINDOW)))  # few texts: more updates
-        length = (len(tokens) - 1) // streams
-        if not length:
-            return
-        inputs, targets = (tokens[k:k + streams * length].reshape(streams, length).T for k in (0, 1))
         moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in self.weights.items()}
-        count, total = 0, passes * -(-length // WINDOW)
-        for _ in range(passes):
-            state = np.zeros((streams, STATE), np.float32)
-            for first in range(0, length, WINDOW):
+        count = read = 0
+        for tokens in chunks:
+            read += len(tokens)
+            width = max(1, min(streams, len(tokens) // (100 * WINDOW)))  # few texts: more updates
+            filled = np.resize(tokens, width * -(-len(tokens) // width))
+            inputs, targets = (x.reshape(width, -1).T for x in (np.append(end, filled[:-1]), filled))
+            state = np.zeros((width, STATE), np.float32)
+            for first in range(0, len(inputs), WINDOW):
                 x, y = inputs[first:first + WINDOW], targets[first:first + WINDOW]
                 states, steps = [], []
                 for row in x:
@@ -90,7 +90,7 @@ class GatedModel:
                     states.append(state)
                     steps.append(step)
                 slopes = {name: np.zeros_like(w) for name, w in self.weights.items()}
-                back = self.output(np.concatenate(states), y.ravel(), slopes).reshape(len(x), streams, STATE)
+                back = self.output(np.concatenate(states), y.ravel(), slopes).reshape(len(x), width, STATE)
                 self._through_time(steps, back, end, slopes)
                 count += 1
                 for name, slope in slopes.items():
@@ -98,20 +98,36 @@ class GatedModel:
                     first_moment, second = moments[name]
                     first_moment += 0.1 * (slope - first_moment)
                     second += 0.01 * (slope * slope - second)
-                    pace = rate * (1 - 0.9 * count / total) * np.sqrt(1 - 0.99**count) / (1 - 0.9**count)
+                    pace = rate * np.sqrt(1 - 0.99**count) / (1 - 0.9**count)
                     self.weights[name] -= (pace * first_moment / (np.sqrt(second) + 1e-6)).astype(np.float32)
+        return read
 
     def _through_time(self, steps: list[tuple], back: np.ndarray, end: int, slopes: dict) -> None:
-        later = np.zeros_like(back[0])
+        later, read, gates = np.zeros_like(back[0]), [], []
         for (tokens, before, reset, keep, new, h_new), slope in zip(reversed(steps), back[::-1]):
             slope = slope + later
             d_new = slope * (1 - keep) * (1 - new * new)
             d_keep = slope * (before - new) * keep * (1 - keep)
             d_reset = d_new * h_new * reset * (1 - reset)
-            np.add.at(slopes["inputs"], tokens, np.concatenate([d_reset, d_keep, d_new], axis=1))
+            read.append(tokens)
+            gates.append(np.concatenate([d_reset, d_keep, d_new], axis=1))
             d_h = np.concatenate([d_reset, d_keep, d_new * reset], axis=1)
             slopes["state"] += before.T @ d_h
             later = (slope * keep + d_h @ self.weights["state"].T) * (tokens != end)[:, None]
+        read = np.concatenate(read)
+        order = np.argsort(read, kind="stable")
+        distinct, first = np.unique(read[order], return_index=True)
+        slopes["inputs"][distinct] = np.add.reduceat(np.concatenate(gates)[order], first)
+
+    def packed(self) -> np.ndarray:
+        """All weights in one array."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def unpack(self, values: np.ndarray) -> None:
+        """Take over weights from an array as ``packed`` returns it."""
+        cuts = np.cumsum([w.size for w in self.weights.values()])[:-1]
+        self.weights = {name: part.reshape(w.shape).astype(np.float32)
+                        for (name, w), part in zip(self.weights.items(), np.split(values, cuts))}
 
     def score(self, tokens: np.ndarray, offsets: np.ndarray, end: int) -> np.ndarray:
         """Natural log probability of each text ``tokens[offsets[i]:offsets[i + 1]]``, closing ``end`` included."""

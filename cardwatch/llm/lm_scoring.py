@@ -4,7 +4,9 @@ Word counts cover every training document. A table of at most ``COMMON`` common
 workers; occurrences of other words meet their counts in a join, which no hot key can skew, since
 the hot words are in the table. The recurrent model predicts common words themselves and, for the
 rest, the form of the word; the word within its form follows the corpus counts. So the model's
-probabilities cover any text. It is trained on ``sample_documents`` documents, chosen by a hash.
+probabilities cover any text. It learns from every training document: in each of ``ROUNDS`` rounds
+all partitions go on from the same weights with their part of the documents, and the weights that
+they reach are averaged by the number of tokens read. A small corpus is read in more than one round.
 
 Defined results: null counts as empty; an empty text is its end token alone; without training
 documents all counts are 0.
@@ -13,6 +15,7 @@ documents all counts are 0.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,10 @@ from cardwatch.llm.shared import on_workers, stored
 from cardwatch.llm.text_arrays import NOT_SPACE, hash_words, text_slices
 
 COMMON, SLOTS = 1 << 19, 1 << 21
+#: Rounds of training, and parts that the documents are dealt to for them.
+ROUNDS, PARTS = 8, 4096
+#: Tokens that a round reads at least, if there are as many; least in a partition; held at once in training.
+ROUND_TOKENS, PARTITION_TOKENS, CHUNK_TOKENS = 2_000_000, 1_000_000, 1_000_000
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(1)
 
@@ -110,7 +117,58 @@ def _common(counts: DataFrame) -> CommonWords:
     return CommonWords(hashes, n, np.maximum(totals, 0.1))
 
 
-def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", sample_documents: int = 1500) -> DataFrame:
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The tokens of whole texts, about ``CHUNK_TOKENS`` at a time."""
+    texts, size = [], 0
+    for batch in batches:
+        for text in batch.column("tokens"):
+            texts.append(np.frombuffer(text.as_buffer(), np.int16))
+            size += len(texts[-1])
+            if size >= CHUNK_TOKENS:
+                yield np.concatenate(texts).astype(np.int64)
+                texts, size = [], 0
+    if texts:
+        yield np.concatenate(texts).astype(np.int64)
+
+
+def train_model(texts: DataFrame, total: int, words: int, end: int) -> GatedModel:
+    """Fit the recurrent model to all ``texts`` (id, tokens), which have ``total`` tokens."""
+    spark, model = texts.sparkSession, GatedModel(words)
+    if not total:
+        return model
+    partitions = max(1, min(total // PARTITION_TOKENS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    place = F.xxhash64("id", "tokens")
+    dealt = stored(texts.select(F.pmod(place, F.lit(PARTS)).alias("part"), place.alias("place"), "tokens")
+                   .repartition(partitions, "place").sortWithinPartitions("part", "place"), "training-tokens")
+    share = -(-PARTS * max(total, ROUNDS * min(total, ROUND_TOKENS)) // (ROUNDS * total))
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read, weights = 0, 0.0
+        for batch in batches:
+            for n, values in zip(batch.column("read").to_pylist(), batch.column("weights")):
+                read, weights = read + n, weights + np.frombuffer(values.as_buffer(), np.float64)
+        if read:
+            yield pa.record_batch([pa.array([read]), pa.array([weights.tobytes()], pa.binary())], ["read", "weights"])
+
+    for k in range(ROUNDS):
+        shared, rate = spark.sparkContext.broadcast(model), 0.01 * (1 - 0.9 * k / (ROUNDS - 1))
+
+        def trained(batches: Iterator[pa.RecordBatch], shared=shared, rate=rate) -> Iterator[pa.RecordBatch]:
+            own = deepcopy(shared.value)
+            read = own.train(_chunks(batches), end, rate)
+            if read:
+                yield pa.record_batch([pa.array([read]), pa.array([(own.packed().astype(np.float64) * read).tobytes()], pa.binary())],
+                                      ["read", "weights"])
+
+        kinds = "read long, weights binary"
+        turn = F.pmod(F.col("part") - k * PARTS // ROUNDS, F.lit(PARTS)) < share
+        sums = dealt.filter(turn).select("tokens").mapInArrow(trained, kinds).repartition(4).mapInArrow(summed, kinds).toArrow()
+        if len(sums):
+            model.unpack(sum(np.frombuffer(x.as_buffer(), np.float64) for x in sums["weights"]) / sum(sums["read"].to_pylist()))
+    return model
+
+
+def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id") -> DataFrame:
     """Per row of ``docs`` (id, text): id, n_tokens, n_known (in the training documents), train_tokens,
     base_score (log10 probability by word frequency) and ``score`` (by the recurrent model).
 
@@ -130,12 +188,11 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", sa
             for _, offsets, data in text_slices(batch.column("text"), limit=0):
                 hashes, forms, _ = read_tokens(offsets, data)
                 found.append(words.value.find(hashes, forms)[2].astype(np.int16).tobytes())
-            yield pa.record_batch([pa.array(found, pa.binary())], ["tokens"])
+            yield pa.record_batch([batch.column("id"), pa.array(found, pa.binary())], ["id", "tokens"])
 
-    chosen = learnt.select(id_column).orderBy(F.xxhash64(id_column), id_column).limit(sample_documents)
-    sample = docs.select(id_column, "text").join(F.broadcast(chosen), id_column).select("text").mapInArrow(tokens, "tokens binary").toArrow()
-    end, model = 0, GatedModel(table.size)
-    model.train(sorted((np.frombuffer(x.as_buffer(), np.int16).astype(np.int64) for x in sample["tokens"]), key=lambda t: t.tobytes()[-64:]), end)
+    end, id_type = 0, docs.schema[id_column].dataType.simpleString()
+    texts = learnt.select(F.col(id_column).alias("id"), "text").mapInArrow(tokens, f"id {id_type}, tokens binary")
+    model = train_model(texts, total, table.size, end)
     trained = spark.sparkContext.broadcast(model)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +219,6 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", sa
                 pa.ListArray.from_arrays(pa.array(np.concatenate(cuts).astype(np.int32)), pa.array(np.concatenate(rare).view(np.int64)))],
                 ["row", "id", "n_tokens", "known", "base", "model", "rare"])
 
-    id_type = docs.schema[id_column].dataType.simpleString()
     scores = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), "text").mapInArrow(
         scored, f"row long, id {id_type}, n_tokens long, known long, base double, model double, rare array<long>"), "scores")
     rare = (scores.select("row", F.explode("rare").alias("hash")).join(counts.select("hash", "n"), "hash", "left")

@@ -95,3 +95,11 @@ def test_language_model_scores(spark):
     held_out = [got[k] for k in range(0, 400, 5)]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
     assert score_texts(docs, F.lit(False)).count() == len(rows)
+
+
+def test_language_model_learns_from_every_document(spark):
+    # The ids that hash highest are in a language of their own, in which each word tells the next.
+    ids = [r.id for r in spark.range(2400).orderBy(F.xxhash64("id")).collect()]
+    rows = [(k, prose(40, 200) if n < 1600 else " ".join(f"x{(k + j) % 50}" for j in range(40))) for n, k in enumerate(ids)]
+    late = [r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)).collect() if r.doc_id in set(ids[1600:])]
+    assert len(late) == 800 and sum(r.score for r in late) > 0.8 * sum(r.base_score for r in late)
