@@ -3,10 +3,11 @@
 A gear hash of the last ``WINDOW`` bytes decides where a text is cut, so an insertion moves the cuts
 near it and leaves the rest alone. Cuts are normalised: hard to make before ``NORMAL`` bytes, easy
 after. The fingerprint is the set of chunk digests, each with the length of its chunk; two
-texts are as alike as the bytes of their common chunks are of the larger set's bytes.
+texts are as alike as the bytes of their common chunks are of the larger set's bytes. Containment
+takes them as a share of one text's own bytes, so a short text that stands in a long one is found.
 
 Defined results: null counts as empty; an empty text has an empty fingerprint, is like another
-empty text (1.0) and unlike any other (0.0). Repeated chunks count once.
+empty text (1.0) and unlike any other (0.0), and is contained in every text. Repeated chunks count once.
 """
 
 from __future__ import annotations
@@ -80,6 +81,12 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return int((np.intersect1d(a, b, assume_unique=True) & LENGTH).sum()) / larger if larger else 1.0
 
 
+def containment(a: np.ndarray, b: np.ndarray) -> float:
+    """Bytes of common chunks as a share of the bytes of ``a``: how much of it stands in ``b``."""
+    own = int((a & LENGTH).sum())
+    return int((np.intersect1d(a, b, assume_unique=True) & LENGTH).sum()) / own if own else 1.0
+
+
 def as_text(values: np.ndarray) -> str:
     """A fingerprint as text: base64 of six bytes for each chunk."""
     return base64.b64encode(values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()).decode()
@@ -87,7 +94,8 @@ def as_text(values: np.ndarray) -> str:
 
 def fingerprint_texts(rows: DataFrame, text_column: str, others: dict[str, str], keep: list[str]) -> DataFrame:
     """The columns ``keep`` of each row, with ``fingerprint`` of its text and, for every name and text
-    column of ``others``, ``<name>_fingerprint`` and ``near_<name>``, its likeness to the text."""
+    column of ``others``, ``<name>_fingerprint``, ``near_<name>``, its likeness to the text, ``in_<name>``,
+    how much of the text it contains, and ``<name>_in``, how much of it the text contains."""
     on_workers(rows.sparkSession)
     columns = [text_column, *others.values()]
 
@@ -101,10 +109,11 @@ def fingerprint_texts(rows: DataFrame, text_column: str, others: dict[str, str],
             out = [batch.column(c) for c in keep] + [pa.array([written[k] for k in index[0]], pa.string())]
             for other in index[1:]:
                 out += [pa.array([written[k] for k in other], pa.string()),
-                        pa.array([likeness(sets[a], sets[b]) for a, b in zip(index[0], other)], pa.float64())]
+                        *(pa.array([measure(sets[a], sets[b]) for a, b in zip(*pair)], pa.float64()) for measure, pair in (
+                            (likeness, (index[0], other)), (containment, (index[0], other)), (containment, (other, index[0]))))]
             yield pa.record_batch(out, names)
 
-    names = [*keep, "fingerprint", *(n for name in others for n in (f"{name}_fingerprint", f"near_{name}"))]
+    names = [*keep, "fingerprint", *(n for name in others for n in (f"{name}_fingerprint", f"near_{name}", f"in_{name}", f"{name}_in"))]
     types = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.select(keep).schema]
-    types += ["fingerprint string", *(f"{name}_fingerprint string, near_{name} double" for name in others)]
+    types += ["fingerprint string", *(f"{name}_fingerprint string, near_{name} double, in_{name} double, {name}_in double" for name in others)]
     return rows.select(list(dict.fromkeys([*keep, *columns]))).mapInArrow(fingerprinted, ", ".join(types))

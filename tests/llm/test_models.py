@@ -58,6 +58,14 @@ def test_fingerprints_survive_edits(spark):
     assert [r.near_b for r in got] == [1, 1, 0] and got[0].fingerprint == got[0].b_fingerprint == as_text(same)
 
 
+def test_short_texts_are_found_in_long_ones(spark):
+    long = prose(4000)
+    rows = spark.createDataFrame([(1, long[9000:10500], long), (2, "", long)], "doc_id long, text string, b string")
+    part, empty = fingerprint_texts(rows, "text", {"b": "b"}, ["doc_id"]).orderBy("doc_id").collect()
+    assert part.near_b < 0.2 > part.b_in and part.in_b > 0.8
+    assert (empty.near_b, empty.in_b, empty.b_in) == (0, 1, 0)
+
+
 def test_languages_are_told_apart(spark):
     docs = spark.createDataFrame([(k, prose(50, prefix=p), p) for k, p in enumerate(["foo", "bar"] * 30)], "doc_id long, text string, lang string")
     html = [(k, f"http://{p}{k % 3}.example.{p}/", f"<html lang='{p}'><script>{'bar ' * 99}</script><p>{prose(30, prefix=p)}")
