@@ -59,8 +59,8 @@ def test_fingerprints_survive_edits(spark):
 
 
 def test_short_texts_are_found_in_long_ones(spark):
-    long = prose(4000)
-    rows = spark.createDataFrame([(1, long[9000:10500], long), (2, "", long)], "doc_id long, text string, b string")
+    long = prose(8000)
+    rows = spark.createDataFrame([(1, long[9000:13000], long), (2, "", long)], "doc_id long, text string, b string")
     part, empty = fingerprint_texts(rows, "text", {"b": "b"}, ["doc_id"]).orderBy("doc_id").collect()
     assert part.near_b < 0.2 > part.b_in and part.in_b > 0.8
     assert (empty.near_b, empty.in_b, empty.b_in) == (0, 1, 0)
