@@ -18,15 +18,16 @@ import base64
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
-from struct import pack
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch.llm.shared import on_workers
-from cardwatch.llm.units import UnitEncoder, as_ids
+from cardwatch.llm.text_arrays import text_slices
+from cardwatch.llm.units import UnitEncoder
 
 #: Pattern that comes with the rank files: contractions, letters, digits, other characters, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,7 +53,7 @@ class BytePairs:
         self.longest = max(map(len, ranks))
         self.apart = lru_cache(1 << 18)(self._apart)
         self.openings: dict[bytes, list[int]] = {}
-        self.texts = UnitEncoder(lambda openings, rest: [*map(self.encode_unit, openings), *(self.encode_unit(" " + unit) for unit in rest)])
+        self.texts = UnitEncoder(lambda units: [*map(self.encode_unit, units)])
 
     def merged(self, data: bytes) -> list[int]:
         """Tokens of a short byte string by the definition: merge the pair of least rank, leftmost first."""
@@ -75,14 +76,14 @@ class BytePairs:
         whole = self.ranks.get(data)
         return [whole] if whole is not None else PrefixTable(self, data).ids()
 
-    def encode_unit(self, unit: str) -> bytes:
-        """Ids of a short text as little-endian unsigned 32-bit integers."""
-        ids = [i for piece in self.pieces.findall(unit) for i in self.encode_piece(piece.encode())]
-        return pack(f"<{len(ids)}I", *ids)
+    def encode_unit(self, unit: str) -> list[int]:
+        """Ids of a short text."""
+        return [i for piece in self.pieces.findall(unit) for i in self.encode_piece(piece.encode())]
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text, without special tokens."""
-        return as_ids(self.texts.encode([text])[0]).tolist()
+        data = np.frombuffer(text.encode(), np.uint8)
+        return self.texts.encode(np.array([0, len(data)]), data)[0].tolist()
 
     def decode(self, ids: list[int]) -> bytes:
         """Bytes of the ids."""
@@ -160,11 +161,12 @@ def encode_texts(docs: DataFrame, ranks_file: str, id_column: str = "doc_id", te
         pairs = _encoder(key, ranks.value)
         for batch in (whole.slice(first, ROWS) for whole in batches for first in range(0, len(whole), ROWS)):
             rows, lists = [], []
-            for packed in pairs.texts.encode(batch.column("text").fill_null("").to_pylist()):
-                ids = as_ids(packed)
-                rows.append((len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(pairs.decode(ids.tolist())).hexdigest()))
-                if with_ids:
-                    lists.append(ids.astype("i4"))
+            for _, offsets, data in text_slices(batch.column("text")):
+                found, cuts = pairs.texts.encode(offsets, data)
+                for ids in np.split(found.astype("<u4", copy=False), cuts[1:-1]):
+                    rows.append((len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(pairs.decode(ids.tolist())).hexdigest()))
+                    if with_ids:
+                        lists.append(ids.astype("i4"))
             columns = list(zip(*rows)) or [(), (), ()]
             yield pa.record_batch([batch.column("id"), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()),
                                    pa.array(columns[2], pa.string())] + [pa.array(lists, pa.list_(pa.int32()))] * with_ids,

@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwatch.llm import (byte_bpe, exact_dedup, language_id, lm_scoring, ngram_join, source_mix, token_files,
-                           toxicity, url_filter)
+from cardwatch.llm import (byte_bpe, exact_dedup, language_id, lm_scoring, ngram_join, packing, phrases,
+                           source_mix, token_files, toxicity, url_filter)
 from cardwatch.session import new_run_dir
 
 #: Hosts with path prefixes that are allowed or blocked whatever the mined rules say.
@@ -88,3 +88,14 @@ def model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log probability of every document by a language model learnt outside the held-out tenth."""
     scores = lm_scoring.score_texts(table(spark, sf_dir, "documents"), ~in_fold(10))
     return scores.select("doc_id", in_fold(10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place and checksum of every piece of every document in sequences of 2048 token ids."""
+    packed = packing.pack_documents(table(spark, sf_dir, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def frequent_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The best collocations of every language of the documents."""
+    return phrases.collocations(table(spark, sf_dir, "documents"))

@@ -80,10 +80,16 @@ def hash_words(offsets: np.ndarray, data: np.ndarray, members: np.ndarray, lower
         return Words(np.zeros(len(offsets), np.int64), starts, starts, np.zeros(0, np.uint64))
     packed = (_LOWER if lower else _AS_IS)[data[inside]]
     first = np.flatnonzero(begins[inside])
-    lengths = np.diff(np.append(first, len(packed)))
-    place = np.arange(len(packed)) - np.repeat(first, lengths)
+    hashes, lengths = hash_runs(packed, first)
+    return Words(np.searchsorted(starts, offsets), starts, lengths, hashes)
+
+
+def hash_runs(data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hash and length of each run of bytes; runs begin at ``first`` and follow each other."""
+    lengths = np.diff(np.append(first, len(data)))
+    place = np.arange(len(data)) - np.repeat(first, lengths)
     powers = np.full(int(lengths.max()), _ODD)
     powers[0] = 1
     powers = np.multiply.accumulate(powers)
-    hashes = np.add.reduceat(_BYTE_VALUES[packed] * powers[place], first)
-    return Words(np.searchsorted(starts, offsets), starts, lengths, mix64(hashes + lengths.astype(np.uint64)))
+    hashes = np.add.reduceat(_BYTE_VALUES[data] * powers[place], first)
+    return mix64(hashes + lengths.astype(np.uint64)), lengths

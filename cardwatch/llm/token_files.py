@@ -13,6 +13,7 @@ Spark's writer commits the files, so a lost executor leaves no half-written chun
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 
@@ -21,15 +22,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from cardwatch.llm.shared import on_workers
-from cardwatch.llm.units import UnitEncoder, as_ids
+from cardwatch.llm.text_arrays import text_slices
+from cardwatch.llm.units import UnitEncoder
 
 #: Bits of an id by selector; 60 // bits ids fill a word.
 WIDTHS = np.array([60, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30])
 COUNTS = 60 // WIDTHS
 BLOCK = 1024
-#: A chunk ends with the document that brings it to this many ids.
+#: A chunk ends with the run of documents that brings it to this many ids.
 CHUNK = 1 << 19
 
 
@@ -93,35 +96,30 @@ def unpack_ids(words: np.ndarray, blocks: np.ndarray, length: int) -> np.ndarray
 
 def library_encoder(tokenizer_json: str) -> UnitEncoder:
     """Encoder by a byte-level BPE file of the tokenizers library; special tokens are plain text."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer, model = Tokenizer.from_str(tokenizer_json), json.loads(tokenizer_json)["model"]
+    # Only units that are new come here, so the library's own cache of words would cost more than it saves.
+    merges = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
+    tokenizer.model = BPE(model["vocab"], merges, cache_capacity=0, ignore_merges=model.get("ignore_merges", False))
     tokenizer.encode_special_tokens = True
-    sizes = np.zeros(tokenizer.get_vocab_size(), np.int64)
-    for token, k in tokenizer.get_vocab(with_added_tokens=False).items():
-        sizes[k] = len(token)  # the vocabulary spells each byte as one character
-
-    def encode_units(openings: list[str], rest: list[str]) -> list[bytes]:
-        # A unit that closes with white space can't stand before another one.
-        alone = [k for k, unit in enumerate(rest) if unit[-1].isspace()]
-        whole = tokenizer.encode_batch_fast(openings + [" " + rest[k] for k in alone], add_special_tokens=False)
-        found = [np.array(x.ids, "<u4").tobytes() for x in whole]
-        out, closing = found[:len(openings)], dict(zip(alone, found[len(openings):]))
-        for first in range(0, len(rest), 400):
-            some = [("" if first + k in closing else unit) for k, unit in enumerate(rest[first:first + 400])] if alone else rest[first:first + 400]
-            ids = np.array(tokenizer.encode_batch_fast([" " + " ".join(filter(None, some))], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.cumsum([len(unit.encode()) + 1 if unit else 0 for unit in some])
-            cuts = (4 * (np.searchsorted(np.cumsum(sizes[ids]), ends, "right"))).tolist()
-            data = ids.tobytes()
-            out += [data[a:b] for a, b in zip([0, *cuts], cuts)]
-        for k, ids in closing.items():
-            out[len(openings) + k] = ids
-        return out
-
-    return UnitEncoder(encode_units, 1_300_000)
+    return UnitEncoder(lambda units: [x.ids for x in tokenizer.encode_batch_fast(units, add_special_tokens=False)])
 
 
 _ENCODERS: dict[int, UnitEncoder] = {}
 
 
+def encode_with_ends(column: pa.Array, vocabulary: str, end_id: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(first row, ids, ends)`` over runs of rows: their ids, each text's closed with ``end_id``, and where each text's end.
+
+    A worker keeps its encoder, and the units that it remembers, for later tasks.
+    """
+    key = hash(vocabulary)
+    if key not in _ENCODERS:
+        _ENCODERS[key] = library_encoder(vocabulary)
+    for first, offsets, data in text_slices(column):
+        ids, cuts = _ENCODERS[key].encode(offsets, data)
+        yield first, np.insert(ids, cuts[1:], end_id), cuts[1:] + np.arange(1, len(cuts))
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, id_column: str = "doc_id",
                       text_column: str = "text") -> None:
     """Encode every text, append ``end_id`` to each, and write the ids under ``path`` in ascending
@@ -130,33 +128,27 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     on_workers(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = spark.sparkContext.broadcast(file.read())
-    key, end = hash(vocabulary.value), np.array([end_id], "<u4").tobytes()
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if key not in _ENCODERS:
-            _ENCODERS[key] = library_encoder(vocabulary.value)
-        part, before, doc_ids, texts, size = None, 0, [], [], 0
+        part, before, doc_ids, lengths, ids, size = None, 0, [], [], [], 0
 
         def chunk() -> pa.RecordBatch:
-            ids = as_ids(b"".join(texts))
-            words, blocks = pack_ids(ids)
-            return pa.record_batch([pa.array([part], pa.int32()), pa.array([before], pa.int64()), pa.array([doc_ids], pa.list_(pa.int64())),
-                                    pa.array([[len(t) // 4 for t in texts]], pa.list_(pa.int64())), pa.array([blocks], pa.list_(pa.int64())),
-                                    pa.array([words.tobytes()], pa.binary())],
+            words, blocks = pack_ids(np.concatenate(ids))
+            return pa.record_batch([pa.array([part], pa.int32()), pa.array([before], pa.int64()), pa.array([np.concatenate(doc_ids)]),
+                                    pa.array([np.concatenate(lengths)]), pa.array([blocks]), pa.array([words.tobytes()], pa.binary())],
                                    ["part", "ids_before", "doc_ids", "doc_lengths", "blocks", "words"])
 
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                some = batch.slice(first, 500)
-                part = some["part"][0].as_py()
-                for doc_id, ids in zip(some["id"].to_pylist(), _ENCODERS[key].encode(some["text"].fill_null("").to_pylist())):
-                    doc_ids.append(doc_id)
-                    texts.append(ids + end)
-                    size += len(texts[-1]) // 4
-                    if size >= CHUNK:
-                        yield chunk()
-                        before, doc_ids, texts, size = before + size, [], [], 0
-        if texts:
+            for first, found, ends in encode_with_ends(batch["text"], vocabulary.value, end_id):
+                part = batch["part"][0].as_py()
+                doc_ids.append(batch["id"].slice(first, len(ends)).to_numpy(zero_copy_only=False))
+                lengths.append(np.diff(ends, prepend=0))
+                ids.append(found)
+                size += len(found)
+                if size >= CHUNK:
+                    yield chunk()
+                    before, doc_ids, lengths, ids, size = before + size, [], [], [], 0
+        if ids:
             yield chunk()
 
     ordered = (docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
