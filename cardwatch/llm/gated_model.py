@@ -17,9 +17,15 @@ WORDS = CLASSES * MEMBERS
 WINDOW = 16
 
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits = np.exp(logits - logits.max(1, keepdims=True))
-    return logits / logits.sum(1, keepdims=True)
+def _exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exponentials of each row, up to a factor of the row, and their sums."""
+    with np.errstate(over="ignore"):
+        values = np.exp(logits)
+    sums = values.sum(1)
+    if not (np.isfinite(sums) & (sums > 0)).all():  # logits too large or too small as they are
+        values = np.exp(logits - logits.max(1, keepdims=True))
+        sums = values.sum(1)
+    return values, sums
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -49,9 +55,11 @@ class GatedModel:
         of their negative sum to it and return the states' gradient instead."""
         padded = np.concatenate([states, np.ones((len(states), 1), np.float32)], axis=1)
         group = np.where(targets < WORDS, targets // MEMBERS, targets - WORDS + CLASSES)
-        chance, rows = _softmax(padded @ self.weights["classes"]), np.arange(len(targets))
-        found = np.log(chance[rows, group] + 1e-30)
+        chance, sums = _exponentials(padded @ self.weights["classes"])
+        rows = np.arange(len(targets))
+        found = np.log(chance[rows, group] / sums + 1e-30)
         if slopes is not None:
+            chance /= sums[:, None]
             chance[rows, group] -= 1
             slopes["classes"] += padded.T @ chance
             back = chance @ self.weights["classes"].T
@@ -60,11 +68,14 @@ class GatedModel:
         for k in range(CLASSES):
             some = order[cuts[k]:cuts[k + 1]]
             if len(some):
-                inner, member = _softmax(padded[some] @ self.weights["members"][k]), targets[some] % MEMBERS
-                found[some] += np.log(inner[np.arange(len(some)), member] + 1e-30)
+                own = padded[some]
+                inner, sums = _exponentials(own @ self.weights["members"][k])
+                member = targets[some] % MEMBERS
+                found[some] += np.log(inner[np.arange(len(some)), member] / sums + 1e-30)
                 if slopes is not None:
+                    inner /= sums[:, None]
                     inner[np.arange(len(some)), member] -= 1
-                    slopes["members"][k] += padded[some].T @ inner
+                    slopes["members"][k] += own.T @ inner
                     back[some] += inner @ self.weights["members"][k].T
         return found if slopes is None else back[:, :STATE]
 
@@ -103,7 +114,7 @@ class GatedModel:
         return read
 
     def _through_time(self, steps: list[tuple], back: np.ndarray, end: int, slopes: dict) -> None:
-        later, read, gates = np.zeros_like(back[0]), [], []
+        later, read, gates, states, inner = np.zeros_like(back[0]), [], [], [], []
         for (tokens, before, reset, keep, new, h_new), slope in zip(reversed(steps), back[::-1]):
             slope = slope + later
             d_new = slope * (1 - keep) * (1 - new * new)
@@ -112,8 +123,10 @@ class GatedModel:
             read.append(tokens)
             gates.append(np.concatenate([d_reset, d_keep, d_new], axis=1))
             d_h = np.concatenate([d_reset, d_keep, d_new * reset], axis=1)
-            slopes["state"] += before.T @ d_h
+            states.append(before)
+            inner.append(d_h)
             later = (slope * keep + d_h @ self.weights["state"].T) * (tokens != end)[:, None]
+        slopes["state"] += np.concatenate(states).T @ np.concatenate(inner)
         read = np.concatenate(read)
         order = np.argsort(read, kind="stable")
         distinct, first = np.unique(read[order], return_index=True)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwatch.llm.shared import on_workers, stored
+from cardwatch.llm.shared import ROW, numbered, on_workers, stored
 from cardwatch.llm.text_arrays import NOT_SPACE, hash_words, mix64, text_slices
 from cardwatch.operators.components import connected_components
 
@@ -196,6 +196,8 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, id_column: str = "doc
                   text_column: str = "text") -> DataFrame:
     """Per row: id, ``class_id`` (smallest id among all texts that links connect it to) and
     ``n_links``, the number of other documents whose similarity is ``threshold`` or more."""
+    if threshold < 0.8:
+        raise ValueError("the bands would miss pairs below a similarity of 0.8")
     on_workers(docs.sparkSession)
     needed = least_matches(threshold)
     sketches = stored(_sketches(docs, id_column, text_column), "sketches")
@@ -271,6 +273,8 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, id_column: str = "doc
 
 def keep_one_of_similar(docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_id",
                         text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` with one document, the smallest id, of each class of similar texts."""
-    dropped = similar_texts(docs, threshold, id_column, text_column).filter(F.col(id_column) != F.col("class_id"))
-    return docs.join(dropped.select(id_column).distinct(), id_column, "left_anti").select(docs.columns)
+    """One row of ``docs`` for each class of similar texts, that with the smallest id, null ids last."""
+    rows = numbered(docs)
+    classes = similar_texts(rows, threshold, ROW, text_column).join(rows.select(ROW, F.col(id_column).alias("id")), ROW)
+    kept = classes.groupBy("class_id").agg(F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", ROW))[ROW].alias(ROW))
+    return rows.join(kept.select(ROW), ROW, "left_semi").select(docs.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import cardwatch
 from cardwatch.session import new_run_dir, ship_package
@@ -19,6 +20,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Column that tells rows apart where their ids repeat or are null.
+ROW = "number of the row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with a number each in ``ROW``, written down so that every later use sees the same numbers."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
 def on_workers(spark: SparkSession) -> None:
     """Make this package importable by the executors' Python workers."""
     ship_package(spark, cardwatch)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.llm.shared import stored
+from cardwatch.llm.shared import ROW, numbered, stored
 
 #: Leading hash bits that each histogram looks at, and how often a bucket can be split.
 BITS, LEVELS = 12, 5
@@ -70,21 +70,24 @@ def _thresholds(sized: DataFrame, budgets: DataFrame) -> tuple[DataFrame, int]:
     return cuts, level
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, most: float = 3.0, id_column: str = "doc_id") -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame, most: float = 3.0, id_column: str = "doc_id",
+                row_column: str | None = None) -> DataFrame:
     """Choose how many words of each document a mix takes that is as large as ``docs``.
 
     ``weights`` has source and weight, one row per source. Returns id, size (words), source_size,
     target (words the mix wants of the source) and taken (words of this document, repeats counted,
-    at most ``most`` times its size). A source's taken words equal its target but for rounding.
+    at most ``most`` times its size). A source's taken words equal its target but for rounding. With
+    ``row_column``, that column is returned in place of the id.
     """
-    sized = stored(docs.select(F.col(id_column).alias("id"), F.col("source"), word_count(F.col("text")).alias("size"),
+    sized = stored(docs.select(F.col(row_column or id_column).alias("id"), F.col("source"), word_count(F.col("text")).alias("size"),
                                F.xxhash64(F.col(id_column)).alias("hash")), "mix-sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighed = (sources.alias("s").join(weights.alias("w"), F.col("s.source").eqNullSafe(F.col("w.source")), "left")
                .select("s.source", "source_size", F.coalesce("weight", F.lit(0)).alias("weight")))
     targets = stored(capped_targets(weighed, most)
-                     .withColumn("passes", F.coalesce(F.floor(F.try_divide("target", F.col("source_size").cast("double"))), F.lit(0)))
-                     .withColumn("rest", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long")),
+                     .withColumn("words", F.round("target").cast("long"))
+                     .withColumn("passes", F.when(F.col("source_size") > 0, F.expr("words div source_size")).otherwise(0))
+                     .withColumn("rest", F.col("words") - F.col("passes") * F.col("source_size")),
                      "mix-targets")
     cuts, level = _thresholds(sized.filter("size > 0"), targets.filter("rest > 0"))
     plan = (targets.alias("t").join(cuts.alias("c"), F.col("t.source").eqNullSafe(F.col("c.source")), "left")
@@ -93,16 +96,15 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most: float = 3.0, id_colum
             .when(_bucket(level) == F.col("cut"), F.round(F.col("size") * F.col("rest") / F.col("cut_size")).cast("long"))
             .otherwise(F.lit(0)))
     return (sized.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
-            .select(F.col("id").alias(id_column), "size", "source_size", "target",
+            .select(F.col("id").alias(row_column or id_column), "size", "source_size", "target",
                     (F.col("size") * F.col("passes") + more).cast("long").alias("taken")))
 
 
 def repeat_to_mix(docs: DataFrame, weights: DataFrame, most: float = 3.0, id_column: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them; a part of a document counts as the nearest
     whole number of copies, so texts stay whole. Empty documents take no words and are left out."""
-    copies = (mix_sources(docs, weights, most, id_column).filter("taken > 0")
-              .select(F.col(id_column).alias("mixed_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
-              .filter("copies > 0"))
-    columns = [docs[c] for c in docs.columns]
-    return (docs.join(copies, docs[id_column] == F.col("mixed_id"))
-            .select(*columns, F.explode(F.sequence(F.lit(1), copies["copies"])).alias("number of the copy")).drop("number of the copy"))
+    rows = numbered(docs)
+    copies = (mix_sources(rows, weights, most, id_column, ROW).filter("taken > 0")
+              .select(ROW, F.round(F.col("taken") / F.col("size")).cast("int").alias("copies of the row")).filter("`copies of the row` > 0"))
+    repeated = rows.join(copies, ROW).withColumn(ROW, F.explode(F.sequence(F.lit(1), "copies of the row")))
+    return repeated.select(docs.columns)
