@@ -467,19 +467,15 @@ def load_daily_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def _history_over_extracts(spark: SparkSession, extracts: DataFrame, spec: config.HistorySpec,
                            null_safe: bool = False, close_missing: bool = False) -> DataFrame:
-    """Merge every extract of a table into an empty history dimension, oldest extract first."""
-    from cardwatch.operators.history import scd2_merge
+    """Merge all extracts of a table, in date order, into an empty history dimension."""
+    from cardwatch.operators.history import merge_extracts
     from cardwatch.plans.nightly import new_warehouse, stage
     from cardwatch.sources.tables import extract_dates
-    wh = new_warehouse(spark)
-    dim_name, stg_name = f"dim_{spec.name}", f"stg_{spec.name}"
-    wh.create(dim_name)
-    dim = wh.read(dim_name)
-    for d in extract_dates(extracts):
-        staged = stage(wh, stg_name, extracts.where(F.col("snapshot_date") == F.lit(d)))
-        dim = wh.replace(dim_name, scd2_merge(dim, staged, spec, null_safe=null_safe,
-                                              close_missing=close_missing, snapshot_date=d))
-    return dim
+    wh, name = new_warehouse(spark), f"dim_{spec.name}"
+    wh.create(name)
+    staged = stage(wh, f"stg_{spec.name}", extracts, "snapshot_date")
+    return wh.replace(name, merge_extracts(wh.read(name), staged, spec, "snapshot_date", null_safe,
+                                           extract_dates(extracts) if close_missing else None))
 
 
 def scd2_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -517,27 +513,19 @@ def filter_current_version(spark: SparkSession, folder: str) -> DataFrame:
 def scd2_terminals_history(spark: SparkSession, folder: str) -> DataFrame:
     """Type 2 history of terminals from the daily terminal files, in file-date order."""
     from cardwatch.plans.nightly import merge_terminals, new_warehouse, stage_terminals
-    from cardwatch.sources.tables import file_dates
-    feed = InputTables(spark, folder).terminal_feed
     wh = new_warehouse(spark)
     wh.create("dim_terminals")
-    for d in file_dates(feed):
-        merge_terminals(wh, stage_terminals(wh, feed.where(date_from_name(F.col("source_file")) == F.lit(d))))
+    merge_terminals(wh, stage_terminals(wh, InputTables(spark, folder).terminal_feed))
     return wh.read("dim_terminals")
 
 
 def load_bank_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    """The three bank histories, loaded one extract date after another, tagged by dimension."""
+    """The three bank histories over all extracts in date order, tagged by dimension."""
     from cardwatch.plans import nightly
-    from cardwatch.sources.tables import extract_dates
     t = InputTables(spark, folder)
-    tables = {"clients": t.client_snapshot, "accounts": t.account_snapshot, "cards": t.card_snapshot}
     wh = nightly.new_warehouse(spark)
     wh.create("dim_clients", "dim_accounts", "dim_cards", "meta_watermarks")
-    dates = sorted(set().union(*[set(extract_dates(df)) for df in tables.values()]))
-    for d in dates:
-        bank = {name: df.where(F.col("snapshot_date") == F.lit(d)) for name, df in tables.items()}
-        nightly.load_bank_dimensions(wh, bank, snapshot_date=d)
+    nightly.load_bank_dimensions(wh, {"clients": t.client_snapshot, "accounts": t.account_snapshot, "cards": t.card_snapshot}, "snapshot_date")
     parts = [("clients", "dim_clients", "client_id"), ("accounts", "dim_accounts", "account_num"),
              ("cards", "dim_cards", "cards_num")]
     out = None
@@ -606,12 +594,12 @@ def sink_staging_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 def sink_fraud_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report after appending all rules' hits twice, on two run dates: the second adds nothing."""
     from cardwatch.plans.nightly import new_warehouse
-    from cardwatch.plans.warehouse import new_report_rows
+    from cardwatch.plans.backlog import rows_to_add
     wh = new_warehouse(spark)
     wh.create("rep_fraud")
-    hits = fraud_report_all_rules(spark, folder).checkpoint()
+    hits = fraud_report_all_rules(spark, folder).withColumn("judged", F.lit(1)).checkpoint()
     for run_date in (config.DEFAULT_REPORT_DT, config.DEFAULT_REPORT_DT + _dt.timedelta(days=1)):
-        wh.append("rep_fraud", new_report_rows(hits, wh.read("rep_fraud"), run_date))
+        wh.append("rep_fraud", rows_to_add(hits, wh.read("rep_fraud"), run_date, None))
     return _report(wh)
 
 

@@ -3,20 +3,20 @@
 A history dimension keeps every version of a key with ``effective_from``,
 ``effective_to`` and ``deleted_flg`` (true once a version is superseded).
 A merge touches only the current versions: closed versions never change, so
-they pass through without a shuffle, and the join that finds changes is
-between the current versions and the new extract.
+they pass through without a shuffle.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwatch import config
 from cardwatch.functions import fail
-from cardwatch.operators.keys import one_row_per_key
 
 HISTORY_COLUMNS = ("effective_from", "effective_to", "deleted_flg")
 
@@ -49,103 +49,113 @@ def empty_dimension(spark, spec: config.HistorySpec, types: dict) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def staged_versions(extract: DataFrame, spec: config.HistorySpec) -> DataFrame:
-    """An extract mapped to dimension names with ``_d``, its change date; keys checked.
+def merge_extracts(dim: DataFrame, extracts: DataFrame, spec: config.HistorySpec, day_col: str,
+                   null_safe: bool = False, close_missing: list | None = None, skip_older: bool = False) -> DataFrame:
+    """Merge any number of extracts into a type 2 history dimension; returns the whole new dimension.
 
-    A NULL key or a key with two different rows in one extract stops the job.
-    """
-    mapped = extract.select(*[F.col(s).alias(d) for s, d in spec.mapping.items()],
-                            F.to_date(F.col(spec.change_col)).alias("_d"))
-    key = spec.dim_key
-    mapped = mapped.withColumn(key, F.when(F.col(key).isNull(), fail(f"{spec.name}: NULL key"))
-                               .otherwise(F.col(key)))
-    return one_row_per_key(mapped, [key], spec.compared + ["_d"], what=spec.name)
-
-
-def scd2_merge(dim: DataFrame, extract: DataFrame, spec: config.HistorySpec,
-               null_safe: bool = False, close_missing: bool = False,
-               snapshot_date: _dt.date | None = None, check_order: bool = True) -> DataFrame:
-    """Merge one extract into a type 2 history dimension; returns the whole new dimension.
-
-    Per extract row: a key without a current version opens one from its change
-    date (1800-01-01 if unknown); a key whose compared columns differ (both
-    sides non-NULL, or also to/from NULL with ``null_safe``) has its current
-    version closed at the change date and a new one opened from it; anything
-    else changes nothing. With ``close_missing`` a current key absent from the
-    extract is closed at ``snapshot_date``, and a key that comes back opens
-    from ``snapshot_date``. A change without a change date, or dated before the
-    version it closes (``check_order``), stops the job. Both the closing and the
-    opening come out of one join, so they are written together.
+    ``day_col`` orders the extracts. Each key's current version and its extract rows meet in one
+    shuffle and are folded in that order, so a backlog costs no more jobs than a single extract.
+    Per extract row: a key without a current version opens one from its change date (1800-01-01 if
+    unknown); a key whose compared columns differ (both sides non-NULL, or also to/from NULL with
+    ``null_safe``) has its current version closed at the change date and a new one opened from it;
+    anything else changes nothing.
+
+    ``close_missing`` lists the days of all extracts: a current key absent from one of them is closed
+    at that day, and a key that comes back opens from the day of its extract. A NULL key, a key with
+    two different rows in one extract, a change without a change date, or one dated before the version
+    it closes, stops the job; with ``skip_older`` such older changes are passed over, as when files
+    that the history already holds are read again.
     """
-    key = spec.dim_key
-    compared = spec.compared
-    out_cols = spec.dim_columns + list(HISTORY_COLUMNS)
-    closed = dim.where(F.col("deleted_flg"))
-    current = dim.where(~F.col("deleted_flg")).select(
-        *[F.col(c).alias(f"_c_{c}") for c in spec.dim_columns], F.col("effective_from").alias("_c_from"))
-    stg = staged_versions(extract, spec).withColumn("_in", F.lit(True))
-    j = current.join(stg, F.col(f"_c_{key}") == F.col(key), "full_outer")
-    if close_missing:
-        seen = closed.select(F.col(key).alias("_k")).distinct().withColumn("_seen", F.lit(True))
-        j = j.join(seen, F.col(key) == F.col("_k"), "left")
-
-    has_cur = F.col(f"_c_{key}").isNotNull()
-    has_new = F.col("_in").isNotNull()
-    change = None
-    for c in compared:
-        d = _differs(F.col(f"_c_{c}"), F.col(c), null_safe)
-        change = d if change is None else (change | d)
-    changed = has_cur & has_new & change
-    d = F.col("_d")
-    if check_order:
-        d_checked = (F.when(d.isNull(), fail(f"{spec.name}: change without a change date"))
-                     .when(d < F.col("_c_from"), fail(f"{spec.name}: change dated before its version"))
-                     .otherwise(d))
-    else:
-        d_checked = F.when(d.isNull(), fail(f"{spec.name}: change without a change date")).otherwise(d)
-
-    def version(prefix: str, start: Column, end: Column, flag: bool) -> Column:
-        vals = [F.col(f"{prefix}{c}").alias(c) for c in spec.dim_columns]
-        return F.struct(*vals, start.alias("effective_from"), end.cast("date").alias("effective_to"),
-                        F.lit(flag).alias("deleted_flg"))
-
-    open_end = F.lit(config.OPEN_END)
-    keep_current = version("_c_", F.col("_c_from"), open_end, False)
-    close_current = version("_c_", F.col("_c_from"), d_checked, True)
-    open_changed = version("", d_checked, open_end, False)
-    new_start = F.coalesce(d, F.lit(config.UNKNOWN_START))
-    if close_missing:
-        new_start = F.when(F.col("_seen").isNotNull(), F.lit(snapshot_date)).otherwise(new_start)
-    open_new = version("", new_start, open_end, False)
-    if close_missing:
-        missing = version("_c_", F.col("_c_from"), F.lit(snapshot_date), True)
-        when_missing = F.array(missing)
-    else:
-        when_missing = F.array(keep_current)
-
-    versions = (F.when(changed, F.array(close_current, open_changed))
-                .when(has_cur & has_new, F.array(keep_current))
-                .when(has_cur, when_missing)
-                .otherwise(F.array(open_new)))
-    merged = j.select(F.explode(versions).alias("_v")).select("_v.*")
-    return closed.select(*out_cols).unionByName(merged.select(*out_cols))
-
-
-def insert_if_absent(facts: DataFrame, batch: DataFrame, key, columns) -> DataFrame:
+    key, compared = spec.dim_key, spec.compared
+    names = {dst: src for src, dst in spec.mapping.items()}
+    change = F.to_date(F.col(spec.change_col))
+    rows = extracts.select(
+        F.when(F.col(names[key]).isNull(), fail(f"{spec.name}: NULL key")).otherwise(F.col(names[key])).alias(key),
+        _event("row", F.col(day_col), F.struct(*[F.col(names[c]).alias(c) for c in compared]), change))
+    closed, current = dim.where(F.col("deleted_flg")), dim.where(~F.col("deleted_flg"))
+    no_values = F.lit(None).cast(rows.schema["event"].dataType["values"].dataType)
+    events = rows.unionByName(current.select(
+        key, _event("held", F.lit(None), F.struct(*compared), F.col("effective_from"))))
+    if close_missing is not None:
+        events = events.unionByName(closed.select(key).distinct().select(
+            key, _event("closed", F.lit(None), no_values, F.lit(None))))
+    gathered = events.groupBy(key).agg(F.collect_set("event").alias("events"))
+
+    days = F.transform(F.filter("events", lambda e: e["kind"] == "row"), lambda e: e["day"])
+    checked = F.when(F.size(F.array_distinct(days)) < F.size(days),
+                     fail(f"{spec.name}: one key carries two different rows")).otherwise(F.col("events"))
+    if close_missing is not None:
+        every = F.array(*[F.lit(d) for d in close_missing]).cast("array<date>")
+        checked = F.concat(checked, F.transform(F.array_except(every, days), lambda d: _event("absent", d, no_values, F.lit(None))))
+    history = _fold(F.sort_array(checked), no_values, spec, null_safe, close_missing is not None, skip_older)
+    merged = gathered.select(key, F.explode(history).alias("_v")).select(
+        key, "_v.values.*", F.col("_v.start").alias("effective_from"), F.coalesce("_v.end", F.lit(config.OPEN_END)).alias("effective_to"),
+        F.col("_v.end").isNotNull().alias("deleted_flg"))
+    columns = spec.dim_columns + list(HISTORY_COLUMNS)
+    return closed.select(*columns).unionByName(merged.select(*columns))
+
+
+def _event(kind: str, day: Column, values: Column, date: Column) -> Column:
+    # What the history holds has no day and so comes before all extracts.
+    return F.struct(day.cast("date").alias("day"), F.lit(kind).alias("kind"), values.alias("values"), date.cast("date").alias("date")).alias("event")
+
+
+def _fold(events: Column, no_values: Column, spec: config.HistorySpec, null_safe: bool, close_missing: bool, skip_older: bool) -> Column:
+    """Versions of one key (values, start, end; the current one has no end) after its events in order."""
+    def version(values: Column, start: Column, end: Column) -> Column:
+        return F.struct(values.alias("values"), start.cast("date").alias("start"), end.cast("date").alias("end"))
+
+    nothing = F.lit(None)
+    none = F.when(F.lit(False), version(no_values, nothing, nothing))
+
+    def step(state: Column, event: Column) -> Column:
+        held, closed, kind, date = state["current"], state["closed"], event["kind"], event["date"]
+        differs = reduce(or_, [_differs(held["values"][c], event["values"][c], null_safe) for c in spec.compared])
+        if skip_older:
+            differs = differs & (date >= held["start"])
+        changed = (kind == "row") & held.isNotNull() & differs
+        at = (F.when(date.isNull(), fail(f"{spec.name}: change without a change date"))
+              .when(date < held["start"], fail(f"{spec.name}: change dated before its version")).otherwise(date))
+        start = F.coalesce(date, F.lit(config.UNKNOWN_START))
+        if close_missing:
+            start = F.when(F.size(closed) > 0, event["day"]).otherwise(start)
+        current = (F.when(kind == "held", version(event["values"], date, nothing))
+                   .when(kind == "absent", none)
+                   .when((kind == "row") & held.isNull(), version(event["values"], start, nothing))
+                   .when(changed, version(event["values"], at, nothing)).otherwise(held))
+        ended = (F.when(kind == "closed", F.array(none))
+                 .when((kind == "absent") & held.isNotNull(), F.array(version(held["values"], held["start"], event["day"])))
+                 .when(changed, F.array(version(held["values"], held["start"], at))))
+        return F.struct(F.when(ended.isNull(), closed).otherwise(F.concat(closed, ended)).alias("closed"), current.alias("current"))
+
+    start = F.struct(F.filter(F.array(none), lambda v: v.isNotNull()).alias("closed"), none.alias("current"))
+    versions = F.aggregate(events, start, step, lambda state: F.concat(state["closed"], F.array(state["current"])))
+    return F.filter(versions, lambda v: v.isNotNull())
+
+
+def scd2_merge(dim: DataFrame, extract: DataFrame, spec: config.HistorySpec, null_safe: bool = False,
+               close_missing: bool = False, snapshot_date: _dt.date | None = None) -> DataFrame:
+    """Merge one extract, taken on ``snapshot_date``, into a type 2 history dimension (see :func:`merge_extracts`)."""
+    day = snapshot_date or config.UNKNOWN_START
+    return merge_extracts(dim, extract.withColumn("_extract_day", F.lit(day)), spec, "_extract_day", null_safe, [day] if close_missing else None)
+
+
+def insert_if_absent(facts: DataFrame, batch: DataFrame, key, columns, more: tuple = ()) -> DataFrame:
     """Rows of ``batch`` to append to ``facts``: those equal to no fact in all ``columns``.
 
-    NULLs count as equal. A key already holding a different row stops the job.
+    The columns ``more`` are returned as well but not compared. NULLs count as equal. A key already holding a different row stops the job.
     Facts are first narrowed to the batch's keys. A small batch is broadcast for
     that, so the fact table is scanned but not shuffled.
     """
     keys = list(key) if isinstance(key, (list, tuple)) else [key]
     values = [c for c in columns if c not in keys]
     if not values:
-        return batch.select(*columns).join(facts.select(*keys), keys, "left_anti")
+        held = facts.select(*[F.col(c).alias(f"_held_{c}") for c in keys])
+        return batch.select(*columns, *more).join(held, [F.col(c).eqNullSafe(F.col(f"_held_{c}")) for c in keys], "left_anti")
     existing = facts.join(batch.select(*keys), keys, "left_semi").select(*keys, F.struct(*values).alias("_old"))
-    cand = batch.select(*columns).withColumn("_new", F.struct(*values))
+    cand = batch.select(*columns, *more).withColumn("_new", F.struct(*values))
     j = cand.join(existing, keys, "left")
     checked = (F.when(F.col("_old").isNull(), F.lit(True))
                .when(F.col("_old").eqNullSafe(F.col("_new")), F.lit(False))
                .otherwise(fail("fact key already holds a different row")))
-    return j.where(checked).select(*columns)
+    return j.where(checked).select(*columns, *more)

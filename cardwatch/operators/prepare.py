@@ -110,9 +110,11 @@ def good_rows(feed: DataFrame) -> DataFrame:
     return ok.join(bad, "transaction_id", "left_anti")
 
 
-def validated_transactions(batch: DataFrame) -> DataFrame:
+def validated_transactions(batch: DataFrame, name_col: str | None = None) -> DataFrame:
     """A transaction batch typed for the warehouse, one row per id.
 
+    With ``name_col``, the rows' file names, ``file_date`` is the date of the first file holding the id.
+
     Stops the job on a NULL id, a value over its length limit, an amount that
     does not parse, or an id carrying two different rows; exact repeats collapse.
     """
@@ -125,8 +127,8 @@ def validated_transactions(batch: DataFrame) -> DataFrame:
         .when(long_cond, fail("transaction value over its length limit"))
         .otherwise(F.col("transaction_id")).alias("transaction_id"),
         "transaction_date", clean_amount("amount").alias("amount"), "card_num", "oper_type",
-        "oper_result", "terminal")
-    return one_row_per_key(checked, ["transaction_id"], VALUE_COLUMNS, what="transaction")
+        "oper_result", "terminal", *([file_date(name_col).alias("file_date")] if name_col else []))
+    return one_row_per_key(checked, ["transaction_id"], VALUE_COLUMNS, "transaction", "file_date" if name_col else None)
 
 
 def new_fact_rows(feed: DataFrame, split: _dt.date) -> DataFrame:

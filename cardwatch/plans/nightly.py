@@ -5,14 +5,14 @@ One run:
 1. creates the warehouse tables that are missing;
 2. merges the bank's current client, account and card tables into their history
    dimensions (all three or none) and builds the card-owner lookup once;
-3. lists the feed files not yet in the ledger and, for each business date,
-   oldest first: stages the day's files (replacing the previous batch),
-   validates them, merges terminals into history, appends new blacklist and
-   transaction facts, runs the four rules, appends the report rows not yet
-   reported, stores the feed watermarks and records the files in the ledger.
-
-Every step of a day is a no-op when replayed, and the watermark and ledger are
-written last, so a run that dies mid-day is simply run again.
+3. lists the feed files not yet in the ledger, stages and validates them (replacing
+   the previous batch), merges terminals into history, appends new blacklist and
+   transaction facts, stores the feed watermarks and records the files in the ledger;
+4. runs the four rules for every new business date and appends the report rows not
+   yet reported.
+
+Every step is a no-op when replayed, and watermarks and ledger are written after the
+loads, so a run that dies is simply run again.
 """
 
 from __future__ import annotations
@@ -25,12 +25,11 @@ from pyspark.sql import functions as F
 
 from cardwatch import config
 from cardwatch.functions import date_from_name, fail, too_long
-from cardwatch.operators.history import insert_if_absent, scd2_merge
+from cardwatch.operators.history import insert_if_absent, merge_extracts
 from cardwatch.operators.owners import known_card_keys, owners_from_dimensions
-from cardwatch.operators.prepare import typed_rows, validated_transactions
+from cardwatch.operators.prepare import file_date, typed_rows, validated_transactions
 from cardwatch.plans import backlog
-from cardwatch.plans.warehouse import (SCHEMAS, Warehouse, add_missing_watermarks, advance_watermark,
-                                       run_concurrently)
+from cardwatch.plans.warehouse import Warehouse, add_missing_watermarks, advance_watermark, run_concurrently
 
 BANK_SPECS = (config.ACCOUNTS, config.CARDS, config.CLIENTS)
 
@@ -81,20 +80,17 @@ def pending_files(feeds, ledger: DataFrame) -> list:
 
 # ---------------------------------------------------------------- bank dimensions
 
-def load_bank_dimensions(wh: Warehouse, bank: dict, snapshot_date: _dt.date | None = None,
-                         null_safe: bool = False, close_missing: bool = False) -> None:
+def load_bank_dimensions(wh: Warehouse, bank: dict, day_col: str | None = None) -> None:
     """Stage and merge the bank's clients, accounts and cards into their history dimensions.
 
-    ``bank`` maps 'clients', 'accounts', 'cards' to the source tables as they
-    stand now. All three merges are computed and written to pending folders
-    first; the new versions are published only when all three succeeded.
+    ``bank`` maps 'clients', 'accounts', 'cards' to the source tables as they stand now, or, with
+    ``day_col``, to any number of extracts told apart by that column. All three merges are computed
+    and written to pending folders first; the new versions are published only when all three succeeded.
     """
     merged = {}
     for spec in BANK_SPECS:
-        staged = stage(wh, f"stg_{spec.name}", bank[spec.name])
-        merged[f"dim_{spec.name}"] = scd2_merge(wh.read(f"dim_{spec.name}"), staged, spec,
-                                                null_safe=null_safe, close_missing=close_missing,
-                                                snapshot_date=snapshot_date)
+        table = bank[spec.name].withColumn("_day", F.col(day_col) if day_col else F.lit(config.UNKNOWN_START))
+        merged[f"dim_{spec.name}"] = merge_extracts(wh.read(f"dim_{spec.name}"), stage(wh, f"stg_{spec.name}", table, "_day"), spec, "_day")
     wh.replace_all(merged)
 
 
@@ -105,75 +101,74 @@ def owner_lookup(wh: Warehouse) -> DataFrame:
     return wh.replace("lk_owners", owners)
 
 
-# ---------------------------------------------------------------- one business date
+# ---------------------------------------------------------------- loads
 
-def stage(wh: Warehouse, name: str, batch: DataFrame) -> DataFrame:
+def stage(wh: Warehouse, name: str, batch: DataFrame, *more: str) -> DataFrame:
     """Make ``batch`` the session's staging table ``name``, replacing the previous batch.
 
-    Staging tables are session views over the validated batch: the landed files
-    are the durable copy, and every consumer of a batch reads it once, so
-    writing it out would only add a pass.
+    These staging tables are session views: the landed files are the durable copy, and their
+    consumers read a batch once, so writing it out would only add a pass.
     """
-    cols = [c.split(" ")[0] for c in SCHEMAS[name].split(", ")]
     view = f"{name}_{wh.token}"
-    batch.select(*cols).createOrReplaceTempView(view)
+    batch.select(*wh.columns(name), *more).createOrReplaceTempView(view)
     return wh.spark.table(view)
 
 
-def stage_transactions(wh: Warehouse, rows: DataFrame) -> DataFrame:
-    """Validate a transaction batch and replace the staging table with it."""
-    return stage(wh, "stg_transactions", validated_transactions(rows))
+def stage_transactions(wh: Warehouse, rows: DataFrame, name_col: str = "source_file") -> DataFrame:
+    """Validate transaction rows of any number of files and write them as the staged batch.
+
+    The load looks at a batch twice, for its ids and for its rows, so it is computed once and stored.
+    """
+    return wh.replace("batch_transactions", validated_transactions(rows, name_col))
 
 
-def stage_blacklist(wh: Warehouse, rows: DataFrame) -> DataFrame:
-    """Validate a blacklist batch (no NULLs, passport within its limit) and stage it."""
+def stage_blacklist(wh: Warehouse, rows: DataFrame, name_col: str = "source_file") -> DataFrame:
+    """Validate blacklist rows (no NULLs, passport within its limit) and stage them with their file dates."""
     limit = config.BLACKLIST_LIMITS["passport"]
     checked = rows.select(
         F.when(F.col("date").isNull(), fail("blacklist entry without a date")).otherwise(F.col("date"))
         .alias("date"),
         F.when(F.col("passport").isNull(), fail("blacklist entry without a passport"))
         .when(too_long("passport", limit), fail("passport over its length limit"))
-        .otherwise(F.col("passport")).alias("passport"))
-    return stage(wh, "stg_blacklist", checked)
+        .otherwise(F.col("passport")).alias("passport"), file_date(name_col).alias("file_date"))
+    return stage(wh, "stg_blacklist", checked, "file_date")
 
 
 def stage_terminals(wh: Warehouse, rows: DataFrame, name_col: str = "source_file") -> DataFrame:
-    """Stage a terminal file with its business date taken from the file name."""
-    return stage(wh, "stg_terminals", typed_rows(rows, SCHEMAS["stg_terminals"], name_col))
+    """Stage terminal files with the business date taken from each file's name."""
+    return stage(wh, "stg_terminals", typed_rows(rows, wh.schemas["stg_terminals"], name_col))
 
 
-def load_transactions(wh: Warehouse, staged: DataFrame, file_date: _dt.date | None = None) -> None:
+def load_transactions(wh: Warehouse, staged: DataFrame) -> None:
     """Append staged transactions that are not already facts; a changed fact stops the load.
 
-    New facts record ``file_date``, the date of the file that first brought them.
+    New facts record the date of the file that first brought them.
     """
-    batch = staged.select(*[F.col(s).alias(d) for s, d in config.TRANSACTION_MAPPING.items()])
-    new = insert_if_absent(wh.read("fact_transactions"), batch, "trans_id",
-                           list(config.TRANSACTION_MAPPING.values()))
-    wh.append("fact_transactions", new.withColumn("trans_day", F.to_date("trans_date"))
-              .withColumn("file_date", F.lit(file_date).cast("date")))
+    mapping = config.TRANSACTION_MAPPING
+    batch = staged.select(*[F.col(s).alias(d) for s, d in mapping.items()], "file_date")
+    new = insert_if_absent(wh.read("fact_transactions"), batch, "trans_id", list(mapping.values()), ("file_date",))
+    wh.append("fact_transactions", new.withColumn("trans_day", F.to_date("trans_date")))
 
 
-def load_blacklist(wh: Warehouse, staged: DataFrame, file_date: _dt.date | None = None) -> None:
-    """Append staged blacklist entries that are not already facts, with the loading file's date."""
-    batch = staged.select(F.col("passport").alias("passport_num"), F.col("date").alias("entry_dt")) \
-        .distinct()
-    new = insert_if_absent(wh.read("fact_blacklist"), batch, ["passport_num", "entry_dt"],
-                           ["passport_num", "entry_dt"])
-    wh.append("fact_blacklist", new.withColumn("file_date", F.lit(file_date).cast("date")))
+def load_blacklist(wh: Warehouse, staged: DataFrame) -> None:
+    """Append staged blacklist entries that are not already facts, with the date of their first file."""
+    batch = staged.groupBy(F.col("passport").alias("passport_num"), F.col("date").alias("entry_dt")).agg(
+        F.min("file_date").alias("file_date"))
+    held = wh.read("fact_blacklist").select("passport_num", "entry_dt")
+    wh.append("fact_blacklist", batch.join(held, ["passport_num", "entry_dt"], "left_anti"))
 
 
 def load_terminal_cities(wh: Warehouse, staged: DataFrame) -> None:
     """Keep the city each file gives its terminals, missing ones too, which the history passes over."""
     batch = staged.where(F.col("terminal_id").isNotNull()).select(
         "terminal_id", "terminal_city", F.col("date").alias("file_date")).distinct()
-    wh.append("fact_terminal_cities", insert_if_absent(
-        wh.read("fact_terminal_cities"), batch, ["terminal_id", "file_date"], batch.columns))
+    held = wh.read("fact_terminal_cities").select("terminal_id", "file_date")
+    wh.append("fact_terminal_cities", batch.join(held, ["terminal_id", "file_date"], "left_anti"))
 
 
 def merge_terminals(wh: Warehouse, staged: DataFrame) -> None:
-    """Merge a staged terminal file into the terminal history."""
-    wh.replace("dim_terminals", scd2_merge(wh.read("dim_terminals"), staged, config.TERMINALS))
+    """Merge staged terminal files into the terminal history; what is older than a terminal's version is passed over."""
+    wh.replace("dim_terminals", merge_extracts(wh.read("dim_terminals"), staged, config.TERMINALS, "date", skip_older=True))
 
 
 def fact_rows_as_feed(facts: DataFrame) -> DataFrame:
@@ -181,35 +176,33 @@ def fact_rows_as_feed(facts: DataFrame) -> DataFrame:
     return facts.select(*[F.col(d).alias(s) for s, d in config.TRANSACTION_MAPPING.items()])
 
 
-def load_day(wh: Warehouse, feeds, files: dict, day: _dt.date | None = None) -> None:
-    """Stage and load one business date's files. ``files`` maps feed -> file name.
+def load_files(wh: Warehouse, feeds, files: list, run_no: int) -> None:
+    """Stage and load all given files, (business_date, feed, file_name), then store watermarks and ledger rows.
 
-    The three feeds write different tables, so they load concurrently.
+    However many dates are pending, each feed is read, shuffled and written once: facts carry the date
+    of their file, and the terminal history folds its files in order of their dates. The feeds write
+    different tables, so they load concurrently.
     """
+    if not files:
+        return
+    names = {feed: [name for _, f, name in files if f == feed] for feed in config.FEED_ORDER}
     steps = []
-    if config.FEED_TRANSACTIONS in files:
-        steps.append(lambda: load_transactions(wh, stage_transactions(
-            wh, feeds.rows(config.FEED_TRANSACTIONS, [files[config.FEED_TRANSACTIONS]])), day))
-    if config.FEED_BLACKLIST in files:
-        steps.append(lambda: load_blacklist(wh, stage_blacklist(
-            wh, feeds.rows(config.FEED_BLACKLIST, [files[config.FEED_BLACKLIST]])), day))
-    if config.FEED_TERMINALS in files:
-        terminals = stage_terminals(wh, feeds.rows(config.FEED_TERMINALS, [files[config.FEED_TERMINALS]]))
+    if names[config.FEED_TRANSACTIONS]:
+        steps.append(lambda: load_transactions(wh, stage_transactions(wh, feeds.rows(config.FEED_TRANSACTIONS, names[config.FEED_TRANSACTIONS]))))
+    if names[config.FEED_BLACKLIST]:
+        steps.append(lambda: load_blacklist(wh, stage_blacklist(wh, feeds.rows(config.FEED_BLACKLIST, names[config.FEED_BLACKLIST]))))
+    if names[config.FEED_TERMINALS]:
+        terminals = stage_terminals(wh, feeds.rows(config.FEED_TERMINALS, names[config.FEED_TERMINALS]))
         steps += [lambda: load_terminal_cities(wh, terminals), lambda: merge_terminals(wh, terminals)]
     run_concurrently(steps)
 
-
-def close_day(wh: Warehouse, day: _dt.date, files: dict, run_no: int) -> None:
-    """Store the day's feed watermarks and record its files in the ledger (both after its facts)."""
     meta = wh.read("meta_watermarks")
-    for feed in files:
-        meta = advance_watermark(meta, feed, day)
-    ledger = wh.spark.createDataFrame(
-        [(name, feed, day, run_no) for feed, name in files.items()], "file_name string, feed string, "
-        "business_date date, run_no bigint")
+    for feed in config.FEED_ORDER:
+        if names[feed]:
+            meta = advance_watermark(meta, feed, max(day for day, f, _ in files if f == feed))
+    ledger = wh.spark.createDataFrame([(name, feed, day, run_no) for day, feed, name in files], wh.schemas["meta_ledger"])
     new_files = ledger.join(wh.read("meta_ledger").select("file_name"), "file_name", "left_anti")
-    run_concurrently([lambda: wh.replace("meta_watermarks", meta),
-                      lambda: wh.append("meta_ledger", new_files)])
+    run_concurrently([lambda: wh.replace("meta_watermarks", meta), lambda: wh.append("meta_ledger", new_files)])
 
 
 def current_card_keys(wh: Warehouse) -> DataFrame:
@@ -239,16 +232,10 @@ def run_nightly(spark: SparkSession, wh: Warehouse, feeds, bank: dict | None,
     ledger = wh.read("meta_ledger")
     run_no = (ledger.agg(F.max("run_no")).first()[0] or 0) + 1
     todo = pending_files(feeds, ledger)
-    days = {}
-    for d, feed, name in todo:
-        days.setdefault(d, {})[feed] = name
-    for day in sorted(days):
-        files = {f: days[day][f] for f in config.FEED_ORDER if f in days[day]}
-        load_day(wh, feeds, files, day)
-        close_day(wh, day, files, run_no)
+    load_files(wh, feeds, todo, run_no)
     if with_rules:
         report_backlog(wh, owners, known, report_dt, lookback, tuning)
-    return len(days)
+    return len({day for day, _, _ in todo})
 
 
 def unreported_files(wh: Warehouse) -> list:

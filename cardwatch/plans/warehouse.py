@@ -30,6 +30,8 @@ from cardwatch import config
 SCHEMAS = {
     "stg_transactions": "transaction_id string, transaction_date timestamp_ntz, amount decimal(18,2), "
                         "card_num string, oper_type string, oper_result string, terminal string",
+    "batch_transactions": "transaction_id string, transaction_date timestamp_ntz, amount decimal(18,2), "
+                          "card_num string, oper_type string, oper_result string, terminal string, file_date date",
     "stg_terminals": "terminal_id string, terminal_type string, terminal_city string, "
                      "terminal_address string, date date",
     "stg_blacklist": "date date, passport string",
@@ -81,11 +83,19 @@ NIGHTLY_TABLES = ("dim_terminals", "dim_clients", "dim_accounts", "dim_cards", "
 
 
 class Warehouse:
-    """Reads and writes the warehouse tables under ``root`` (a shared folder URI or path)."""
+    """Reads and writes the warehouse tables under ``root`` (a shared folder URI or path).
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``schemas`` adds tables to those of the nightly job; the ones in ``appended`` only grow, the others
+    are replaced. ``names`` maps tables to the names that they are stored under, where these differ.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schemas: dict | None = None, appended: tuple = (),
+                 names: dict | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schemas = SCHEMAS | (schemas or {})
+        self.appended = APPENDED | {name: [] for name in appended}
+        self.names = names or {}
         jvm = spark._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -98,7 +108,11 @@ class Warehouse:
     # -------------------------------------------------------------- paths and versions
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.root}/{self.names.get(name, name)}"
+
+    def columns(self, name: str) -> list:
+        """The column names of a table."""
+        return [column.split(" ")[0] for column in self.schemas[name].split(", ")]
 
     def _exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
@@ -120,7 +134,7 @@ class Warehouse:
         self._known_versions[name] = sorted(self._versions(name) + [version])
 
     def exists(self, name: str) -> bool:
-        if name in APPENDED:
+        if name in self.appended:
             return self._exists(f"{self.path(name)}/_SUCCESS")
         return bool(self._versions(name))
 
@@ -135,8 +149,8 @@ class Warehouse:
         run_concurrently([lambda n=n: self.create(n) for n in missing])
 
     def read(self, name: str) -> DataFrame:
-        schema = SCHEMAS[name]
-        if name in APPENDED:
+        schema = self.schemas[name]
+        if name in self.appended:
             return self.spark.read.schema(schema).parquet(self.path(name))
         versions = self._versions(name)
         if not versions:
@@ -151,7 +165,7 @@ class Warehouse:
         """
         versions = self._versions(name)
         nxt = (versions[-1] + 1) if versions else 0
-        cols = [c.split(" ")[0] for c in SCHEMAS[name].split(", ")]
+        cols = self.columns(name)
         df.select(*cols).write.mode("overwrite").parquet(f"{self.path(name)}/v={nxt}")
         self._published(name, nxt)
         return self.read(name)
@@ -166,7 +180,7 @@ class Warehouse:
         token = uuid.uuid4().hex[:12]
         pending = {}
         for name, df in tables.items():
-            cols = [c.split(" ")[0] for c in SCHEMAS[name].split(", ")]
+            cols = self.columns(name)
             path = f"{self.path(name)}/_pending-{token}"
             df.select(*cols).write.mode("overwrite").parquet(path)
             pending[name] = path
@@ -182,21 +196,21 @@ class Warehouse:
         Callers pass only rows that are new. With ``skip_empty`` an empty batch
         writes nothing at all.
         """
-        cols = [c.split(" ")[0] for c in SCHEMAS[name].split(", ")]
+        cols = self.columns(name)
         if skip_empty and df.isEmpty():
             return
-        df.select(*cols).write.mode("append").partitionBy(*APPENDED[name]).parquet(self.path(name))
+        df.select(*cols).write.mode("append").partitionBy(*self.appended[name]).parquet(self.path(name))
 
     def create(self, *names: str) -> None:
         """Create the named tables if they are missing: empty, or seeded for the watermarks."""
         for name in names:
             if self.exists(name):
                 continue
-            empty = self.spark.createDataFrame([], SCHEMAS[name])
+            empty = self.spark.createDataFrame([], self.schemas[name])
             if name == "meta_watermarks":
                 empty = seed_watermarks(self.spark)
-            if name in APPENDED:
-                empty.write.mode("append").partitionBy(*APPENDED[name]).parquet(self.path(name))
+            if name in self.appended:
+                empty.write.mode("append").partitionBy(*self.appended[name]).parquet(self.path(name))
             else:
                 self.replace(name, empty)
 
@@ -244,24 +258,7 @@ def add_missing_watermarks(meta: DataFrame, spark: SparkSession) -> DataFrame:
 
 
 def advance_watermark(meta: DataFrame, table_name: str, business_date: _dt.date) -> DataFrame:
-    """Set one table's watermark to a business date at midnight; other rows are untouched."""
+    """Move one table's watermark on to a business date at midnight, never back; other rows are untouched."""
     ts = F.lit(_dt.datetime.combine(business_date, _dt.time())).cast("timestamp_ntz")
-    return meta.select("table_name", F.when(F.col("table_name") == table_name, ts)
+    return meta.select("table_name", F.when(F.col("table_name") == table_name, F.greatest("max_update_dt", ts))
                        .otherwise(F.col("max_update_dt")).alias("max_update_dt"))
-
-
-def new_report_rows(hits: DataFrame, report: DataFrame, report_dt: _dt.datetime,
-                    since: _dt.datetime | None = None) -> DataFrame:
-    """Hits beyond those already reported, stamped with ``report_dt``.
-
-    For each distinct row (report_dt aside) only the copies that the hits hold
-    beyond the report's are added, so appending the same hits again adds
-    nothing. Only report partitions from ``since``'s day on are compared.
-    """
-    cols = [c for c in config.REPORT_COLUMNS if c != "report_dt"]
-    old = report
-    if since is not None:
-        old = old.where(F.col("event_day") >= F.lit(since.date()))
-    fresh = hits.select(*cols).exceptAll(old.select(*cols))
-    return fresh.withColumn("report_dt", F.lit(report_dt).cast("timestamp_ntz")).withColumn(
-        "event_day", F.to_date("event_dt"))

@@ -76,10 +76,3 @@ def up_to(df: DataFrame, cutoff: _dt.date | None, name_col: str = "source_file")
     if cutoff is None:
         return df
     return df.where(date_from_name(F.col(name_col)) <= F.lit(cutoff))
-
-
-def file_dates(df: DataFrame, name_col: str = "source_file") -> list:
-    """Distinct business dates of a feed's files, ascending (the file manifest, a few values)."""
-    names = df.select(name_col).distinct()
-    return [r[0] for r in names.select(date_from_name(F.col(name_col)).alias("d"))
-            .distinct().orderBy("d").collect()]
