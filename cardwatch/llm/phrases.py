@@ -3,9 +3,9 @@
 A phrase can only be frequent if its parts are, so texts are read three times, each time for less:
 
 1. words are counted;
-2. pairs of frequent words are counted by fingerprint. Prefix sums of the words' hashes, each times a
+2. runs of two and three frequent words are counted by fingerprint. Prefix sums of the words' hashes, each times a
    power of an odd base, give the fingerprint of every phrase by one subtraction (Rabin and Karp);
-3. phrases of frequent pairs are counted. Each distinct fingerprint points to one occurrence in the
+3. frequent phrases, and those of four words that they make up, are counted. Each distinct fingerprint points to one occurrence in the
    texts at hand. All others are compared with it word by word, and only it is turned into text, by
    which the counts are then summed. So no collision of fingerprints reaches a result.
 
@@ -145,17 +145,20 @@ def _words(pieces: Pieces, langs: pa.Array) -> pa.Table:
                      "fingerprint": pieces.fingerprints(1)[first].view(np.int64), "n": n})
 
 
-def _pairs(pieces: Pieces, words: np.ndarray) -> pa.Table:
-    known = is_frequent(pieces.fingerprints(1), words)
-    found, n = np.unique(pieces.fingerprints(2)[pieces.whole(2) & known[:-1] & known[1:]], return_counts=True)
+def _fingerprints(pieces: Pieces, words: np.ndarray) -> pa.Table:
+    known, found = is_frequent(pieces.fingerprints(1), words), []
+    both = known[:-1] & known[1:]
+    for size, all_known in ((2, both), (3, both[:-1] & known[2:])):
+        found.append(pieces.fingerprints(size)[pieces.whole(size) & all_known] if len(all_known) else np.zeros(0, np.uint64))
+    found, n = np.unique(np.concatenate(found), return_counts=True)
     return pa.table({"fingerprint": found.view(np.int64), "n": n})
 
 
-def _phrases(pieces: Pieces, langs: pa.Array, pairs: np.ndarray) -> pa.Table:
-    tables, known = [], pieces.whole(2) & is_frequent(pieces.fingerprints(2), pairs)
+def _phrases(pieces: Pieces, langs: pa.Array, frequent: np.ndarray) -> pa.Table:
+    tables, known = [], np.zeros(0, bool)
     for size in range(2, LONGEST + 1):
-        if size > 2:
-            known = known[:-1] & known[1:]
+        # Phrases of four words aren't in the table, but the two of three words that they are made of are.
+        known = pieces.whole(size) & is_frequent(pieces.fingerprints(size), frequent) if size < LONGEST else pieces.whole(size) & (known[:-1] & known[1:])
         at = np.flatnonzero(known)
         _, first, which = np.unique(pieces.fingerprints(size)[at], return_index=True, return_inverse=True)
         words = np.stack([pieces.lang[at], *(pieces.words[at + k] for k in range(size))], axis=1)
@@ -176,9 +179,9 @@ def count_phrases(docs: DataFrame, least: int, text_column: str = "text", lang_c
     words = stored(_count(texts, _words, {"lang": "string", "phrase": "string", "fingerprint": "long"}), "words")
     frequent = words.filter(F.col("n") >= least)
     table = spark.sparkContext.broadcast(frequent_table(frequent))
-    pairs = _count(texts, lambda pieces, _: _pairs(pieces, table.value), {"fingerprint": "long"}).filter(F.col("n") >= least)
-    pair_table = spark.sparkContext.broadcast(frequent_table(pairs))
-    phrases = _count(texts, lambda pieces, langs: _phrases(pieces, langs, pair_table.value), {"lang": "string", "phrase": "string"})
+    longer = _count(texts, lambda pieces, _: _fingerprints(pieces, table.value), {"fingerprint": "long"}).filter(F.col("n") >= least)
+    longer_table = spark.sparkContext.broadcast(frequent_table(longer))
+    phrases = _count(texts, lambda pieces, langs: _phrases(pieces, langs, longer_table.value), {"lang": "string", "phrase": "string"})
     return (stored(frequent.select("lang", "phrase", "n").unionByName(phrases.filter(F.col("n") >= least)), "phrases"),
             words.groupBy("lang").agg(F.sum("n").alias("n")))
 

@@ -27,7 +27,7 @@ BEGINS[[8 * WORD + SPACE, 8 * SIGN + SPACE, 8 * WIDE + SPACE, 8 * WORD + SIGN]]
 #: Longest unit that is remembered, in bytes; with its length it fills three 64-bit words.
 LONGEST = 23
 #: Places for remembered units (32 bytes each), and ids held for them.
-PLACES, IDS = 1 << 22, 1 << 23
+PLACES, IDS = 1 << 21, 1 << 23
 #: Units looked up at once.
 AT_ONCE = 1 << 19
 
