@@ -66,6 +66,8 @@ SCHEMAS = {
     "meta_landed": "file_name string, feed string, business_date date, path string",
     "rep_provisional": "event_dt timestamp_ntz, passport string, fio string, phone string, "
                        "event_type string, report_dt timestamp_ntz, event_day date",
+    "rep_recheck": "event_dt timestamp_ntz, passport string, fio string, phone string, "
+                   "event_type string, report_dt timestamp_ntz, event_day date",
     "stream_chain_flags": "card_key string, transaction_id string, transaction_date timestamp_ntz",
     "stream_city_hits": "event_dt timestamp_ntz, passport string, fio string, phone string, "
                         "event_type string, report_dt timestamp_ntz",
