@@ -74,7 +74,7 @@ SCHEMAS = {
     "lk_owners": "card_key string, card_num string, account string, client_id string, valid_to date, "
                  "passport_num string, passport_valid_to date, fio string, phone string",
 }
-APPENDED = {"fact_transactions": ["trans_day"], "fact_blacklist": [], "rep_fraud": ["event_day"],
+APPENDED = {"fact_transactions": ["trans_day"], "fact_blacklist": [], "rep_fraud": ["event_day"], "rep_recheck": ["event_day"],
             "meta_ledger": [], "quarantine_transactions": [], "sink_transactions": [],
             "meta_landed": [], "stream_city_hits": [], "meta_reported": [], "fact_terminal_cities": []}
 REPLACED = [n for n in SCHEMAS if n not in APPENDED]
