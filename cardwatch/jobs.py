@@ -111,12 +111,15 @@ def fraud_amount_guessing(spark: SparkSession, folder: str, since: _dt.datetime
 
 def fraud_report_all_rules(spark: SparkSession, folder: str, since: _dt.datetime = config.WATERMARK_SEED,
                            cutoff: _dt.date | None = None,
-                           report_dt: _dt.datetime = config.DEFAULT_REPORT_DT) -> DataFrame:
-    """One pass of all four rules over the fully loaded warehouse, watermark at its seed."""
+                           report_dt: _dt.datetime = config.DEFAULT_REPORT_DT, also=()) -> DataFrame:
+    """One pass of all four rules over the fully loaded warehouse, watermark at its seed.
+
+    ``also`` names columns of the transaction or its owner to return besides the report's.
+    """
     t, tx, ow = _rule_inputs(spark, folder, cutoff)
     known = known_card_keys(latest_extract(t.card_snapshot))
     return rules.all_rule_hits(tx, ow, known, blacklist_entries(up_to(t.blacklist_feed, cutoff)),
-                               terminal_cities(up_to(t.terminal_feed, cutoff)), since, report_dt)
+                               terminal_cities(up_to(t.terminal_feed, cutoff)), since, report_dt, also=also)
 
 
 def fraud_hits_by_rule_and_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,12 +15,13 @@ Every rule takes ``since`` (report only transactions at or after it) and
 to each other (and to the blacklist) before they meet the transactions, so the
 large side is shuffled once per rule.
 
-Two variations hold for all rules:
+Three variations hold for all rules:
 
 * Owners and known cards with ``held_from`` and ``held_until`` dates count only
   for transactions from the one date up to, not including, the other.
 * With ``by``, a rule runs separately for each value of those columns, which
   transactions, blacklist and cities carry; ``since`` may then be one of them.
+* ``also`` adds columns to the report's, such as ``transaction_id`` or the owner's ``client_id``.
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ def _keyed(txns: DataFrame, cols=()) -> DataFrame:
 def passport_hits(txns: DataFrame, owners: DataFrame, blacklist: DataFrame,
                   since=config.WATERMARK_SEED, report_dt=config.DEFAULT_REPORT_DT,
                   include_unlisted_expired: bool = False,
-                  one_row_per_transaction: bool = False, by=()) -> DataFrame:
+                  one_row_per_transaction: bool = False, by=(), also=()) -> DataFrame:
     """Transactions on a blacklisted or expired passport.
 
     One row per transaction and matching blacklist entry, where the entry date
@@ -101,14 +102,14 @@ def passport_hits(txns: DataFrame, owners: DataFrame, blacklist: DataFrame,
         hits = hits.drop("entry_dt").unionByName(unlisted)
     elif one_row_per_transaction:
         hits = hits.dropDuplicates(["transaction_id", *by])
-    return report_rows(hits, config.EVENT_PASSPORT, report_dt, by)
+    return report_rows(hits, config.EVENT_PASSPORT, report_dt, (*by, *also))
 
 
 # ---------------------------------------------------------------- ended contracts
 
 def invalid_contract_hits(txns: DataFrame, owners: DataFrame, since=config.WATERMARK_SEED,
                           report_dt=config.DEFAULT_REPORT_DT,
-                          valid_through_last_day: bool = False, by=()) -> DataFrame:
+                          valid_through_last_day: bool = False, by=(), also=()) -> DataFrame:
     """Transactions on or after the end date of the card's account contract.
 
     By default a contract is invalid from the first instant of its end day;
@@ -117,15 +118,15 @@ def invalid_contract_hits(txns: DataFrame, owners: DataFrame, since=config.WATER
     test = passed if valid_through_last_day else reached
     ended = owners.where(F.col("valid_to").isNotNull())
     hits = _with_card(_since(_keyed(txns, by), since), ended).where(test("valid_to", "transaction_date"))
-    return report_rows(hits, config.EVENT_INVALID_CONTRACT, report_dt, by)
+    return report_rows(hits, config.EVENT_INVALID_CONTRACT, report_dt, (*by, *also))
 
 
 # ---------------------------------------------------------------- different cities
 
-def located_transactions(txns: DataFrame, owners: DataFrame, cities: DataFrame, by=()) -> DataFrame:
+def located_transactions(txns: DataFrame, owners: DataFrame, cities: DataFrame, by=(), also=()) -> DataFrame:
     """Transactions with the owner's passport and the terminal's city; rows lacking either drop."""
     o = owners.where(F.col("passport_num").isNotNull()).drop(
-        "card_num", "account", "client_id", "valid_to", "passport_valid_to")
+        *{"card_num", "account", "client_id", "valid_to", "passport_valid_to"} - set(also))
     c = cities.where(F.col("terminal_city").isNotNull()).select(
         F.col("terminal_id").alias("terminal"), "terminal_city", *by)
     return _with_card(_keyed(txns, ["terminal", *by]).join(c, ["terminal", *by]), o)
@@ -134,7 +135,7 @@ def located_transactions(txns: DataFrame, owners: DataFrame, cities: DataFrame,
 def different_cities_hits(txns: DataFrame, owners: DataFrame, cities: DataFrame,
                           since=config.WATERMARK_SEED, report_dt=config.DEFAULT_REPORT_DT,
                           window_seconds: int = config.CITY_WINDOW_SECONDS,
-                          tuning: config.Tuning = config.DEFAULT_TUNING, by=()) -> DataFrame:
+                          tuning: config.Tuning = config.DEFAULT_TUNING, by=(), also=()) -> DataFrame:
     """Transactions of one passport holder with another in a different city within the window.
 
     Partners may be on any card and before ``since``; only the rows at or after
@@ -142,11 +143,11 @@ def different_cities_hits(txns: DataFrame, owners: DataFrame, cities: DataFrame,
     ``since - window`` on can be partners of a reported row, so older ones are
     never read.
     """
-    located = located_transactions(_since(txns, since, window_seconds), owners, cities, by)
+    located = located_transactions(_since(txns, since, window_seconds), owners, cities, by, also)
     partners = band_partners(located.withColumn("_person", F.struct("passport_num", *by)), "_person",
                              "transaction_date", "terminal_city", window_seconds, tuning)
     hits = _since(partners.where(F.col("partners") >= 1), since)
-    return report_rows(hits, config.EVENT_DIFFERENT_CITIES, report_dt, by).distinct()
+    return report_rows(hits, config.EVENT_DIFFERENT_CITIES, report_dt, (*by, *also)).distinct()
 
 
 # ---------------------------------------------------------------- amount guessing
@@ -188,19 +189,19 @@ def amount_guessing_hits(txns: DataFrame, owners: DataFrame, known_cards: DataFr
                          window_seconds: int = config.CHAIN_WINDOW_SECONDS,
                          min_length: int = config.CHAIN_MIN_LENGTH,
                          min_rejects: int = config.CHAIN_MIN_REJECTS,
-                         tuning: config.Tuning = config.DEFAULT_TUNING, by=()) -> DataFrame:
+                         tuning: config.Tuning = config.DEFAULT_TUNING, by=(), also=()) -> DataFrame:
     """Amount guessing: falling amounts with enough rejects and a final success in the window.
 
     One row per flagged transaction and owner.
     """
     flagged = guessing_transactions(txns, known_cards, since, window_seconds, min_length, min_rejects, tuning, by)
-    return report_rows(_with_card(flagged, owners), config.EVENT_AMOUNT_GUESSING, report_dt, by)
+    return report_rows(_with_card(flagged, owners), config.EVENT_AMOUNT_GUESSING, report_dt, (*by, *also))
 
 
 def all_rule_hits(txns: DataFrame, owners: DataFrame, known_cards: DataFrame,
                   blacklist: DataFrame, cities: DataFrame, since=config.WATERMARK_SEED,
                   report_dt=config.DEFAULT_REPORT_DT, city_since=None, chain_since=None,
-                  tuning: config.Tuning = config.DEFAULT_TUNING, by=()) -> DataFrame:
+                  tuning: config.Tuning = config.DEFAULT_TUNING, by=(), also=()) -> DataFrame:
     """Multiset union of the four rules' hits.
 
     ``city_since`` and ``chain_since`` default to ``since``; a daily run with
@@ -209,11 +210,11 @@ def all_rule_hits(txns: DataFrame, owners: DataFrame, known_cards: DataFrame,
     """
     city_since = since if city_since is None else city_since
     chain_since = since if chain_since is None else chain_since
-    return (passport_hits(txns, owners, blacklist, since, report_dt, by=by)
-            .unionByName(invalid_contract_hits(txns, owners, since, report_dt, by=by))
-            .unionByName(different_cities_hits(txns, owners, cities, city_since, report_dt, tuning=tuning, by=by))
-            .unionByName(amount_guessing_hits(txns, owners, known_cards, chain_since, report_dt, tuning=tuning,
-                                              by=by)))
+    more = {"by": by, "also": also}
+    return (passport_hits(txns, owners, blacklist, since, report_dt, **more)
+            .unionByName(invalid_contract_hits(txns, owners, since, report_dt, **more))
+            .unionByName(different_cities_hits(txns, owners, cities, city_since, report_dt, tuning=tuning, **more))
+            .unionByName(amount_guessing_hits(txns, owners, known_cards, chain_since, report_dt, tuning=tuning, **more)))
 
 
 def hits_by_rule_and_day(report: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ Tables come in two kinds:
   counts once its ``_SUCCESS`` marker exists, and readers take the newest
   complete version. A crash in the middle of a write leaves the previous
   version in force, and nothing is ever rewritten in place.
-* Appended tables (facts, the fraud report, the file ledger) only grow. Every
+* Appended tables (facts, the fraud report, the file ledger) only grow, but for marts, whose changed days are replaced. Every
   append is computed so that replaying it adds nothing: facts are inserted if
   absent, report rows beyond those already reported, ledger rows for files not
   yet listed.
@@ -68,6 +68,11 @@ SCHEMAS = {
                        "event_type string, report_dt timestamp_ntz, event_day date",
     "rep_recheck": "event_dt timestamp_ntz, passport string, fio string, phone string, "
                    "event_type string, report_dt timestamp_ntz, event_day date",
+    "mart_turnover": "day date, city string, oper_type string, transactions bigint, rejected bigint, amount decimal(28,2)",
+    "fact_corrected": "trans_id string, trans_date timestamp_ntz, card_num string, oper_type string, "
+                      "amt decimal(18,2), oper_result string, terminal string",
+    "fact_replaced": "trans_id string, trans_date timestamp_ntz, card_num string, oper_type string, "
+                     "amt decimal(18,2), oper_result string, terminal string",
     "stream_chain_flags": "card_key string, transaction_id string, transaction_date timestamp_ntz",
     "stream_city_hits": "event_dt timestamp_ntz, passport string, fio string, phone string, "
                         "event_type string, report_dt timestamp_ntz",
@@ -76,7 +81,8 @@ SCHEMAS = {
 }
 APPENDED = {"fact_transactions": ["trans_day"], "fact_blacklist": [], "rep_fraud": ["event_day"], "rep_recheck": ["event_day"],
             "meta_ledger": [], "quarantine_transactions": [], "sink_transactions": [],
-            "meta_landed": [], "stream_city_hits": [], "meta_reported": [], "fact_terminal_cities": []}
+            "meta_landed": [], "stream_city_hits": [], "meta_reported": [], "fact_terminal_cities": [],
+            "mart_turnover": ["day"], "fact_replaced": []}
 REPLACED = [n for n in SCHEMAS if n not in APPENDED]
 # Tables of the nightly job (the others serve single jobs and streams).
 NIGHTLY_TABLES = ("dim_terminals", "dim_clients", "dim_accounts", "dim_cards", "fact_transactions",
@@ -203,6 +209,14 @@ class Warehouse:
             return
         df.select(*cols).write.mode("append").partitionBy(*self.appended[name]).parquet(self.path(name))
 
+    def replace_partitions(self, name: str, df: DataFrame) -> None:
+        """Replace just those partitions of an appended table that ``df`` has rows of.
+
+        Only for tables that can be computed again: a run that dies here may leave some of them unreplaced.
+        """
+        (df.select(*self.columns(name)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*self.appended[name]).parquet(self.path(name)))
+
     def create(self, *names: str) -> None:
         """Create the named tables if they are missing: empty, or seeded for the watermarks."""
         for name in names:
