@@ -1,11 +1,12 @@
 """Mine collocations: phrases of 2 to 4 words that occur more often than their parts would suggest.
 
-A phrase can only be frequent if its parts are, so texts are read three times, each time for less:
+A phrase can only be frequent if its parts are, so texts are read four times, each time for less:
 
 1. words are counted;
 2. pairs of frequent words are counted by fingerprint. Prefix sums of the words' hashes, each times a
    power of an odd base, give the fingerprint of every phrase by one subtraction (Rabin and Karp);
-3. phrases of frequent pairs are counted. Each distinct fingerprint points to one occurrence in the
+3. so are three words of which both pairs are frequent;
+4. phrases that are frequent by fingerprint, or whose parts are, are counted. Each distinct fingerprint points to one occurrence in the
    texts at hand. All others are compared with it word by word, and only it is turned into text, by
    which the counts are then summed. So no collision of fingerprints reaches a result.
 
@@ -145,17 +146,19 @@ def _words(pieces: Pieces, langs: pa.Array) -> pa.Table:
                      "fingerprint": pieces.fingerprints(1)[first].view(np.int64), "n": n})
 
 
-def _pairs(pieces: Pieces, words: np.ndarray) -> pa.Table:
-    known = is_frequent(pieces.fingerprints(1), words)
-    found, n = np.unique(pieces.fingerprints(2)[pieces.whole(2) & known[:-1] & known[1:]], return_counts=True)
+def _runs(pieces: Pieces, size: int, shorter: np.ndarray) -> pa.Table:
+    # Runs of ``size`` words, both parts of which, one word shorter, are in the table ``shorter``.
+    known = is_frequent(pieces.fingerprints(size - 1), shorter)
+    found, n = np.unique(pieces.fingerprints(size)[pieces.whole(size) & known[:-1] & known[1:]], return_counts=True)
     return pa.table({"fingerprint": found.view(np.int64), "n": n})
 
 
-def _phrases(pieces: Pieces, langs: pa.Array, pairs: np.ndarray) -> pa.Table:
-    tables, known = [], pieces.whole(2) & is_frequent(pieces.fingerprints(2), pairs)
+def _phrases(pieces: Pieces, langs: pa.Array, frequent: dict[int, np.ndarray]) -> pa.Table:
+    tables, known = [], np.ones(len(pieces.words), bool)
     for size in range(2, LONGEST + 1):
-        if size > 2:
-            known = known[:-1] & known[1:]
+        known = known[:-1] & known[1:] & pieces.whole(size)
+        if size in frequent:
+            known &= is_frequent(pieces.fingerprints(size), frequent[size])
         at = np.flatnonzero(known)
         _, first, which = np.unique(pieces.fingerprints(size)[at], return_index=True, return_inverse=True)
         words = np.stack([pieces.lang[at], *(pieces.words[at + k] for k in range(size))], axis=1)
@@ -175,10 +178,12 @@ def count_phrases(docs: DataFrame, least: int, text_column: str = "text", lang_c
     texts = docs.select(F.col(text_column).alias("text"), F.col(lang_column).cast("string").alias("lang"))
     words = stored(_count(texts, _words, {"lang": "string", "phrase": "string", "fingerprint": "long"}), "words")
     frequent = words.filter(F.col("n") >= least)
-    table = spark.sparkContext.broadcast(frequent_table(frequent))
-    pairs = _count(texts, lambda pieces, _: _pairs(pieces, table.value), {"fingerprint": "long"}).filter(F.col("n") >= least)
-    pair_table = spark.sparkContext.broadcast(frequent_table(pairs))
-    phrases = _count(texts, lambda pieces, langs: _phrases(pieces, langs, pair_table.value), {"lang": "string", "phrase": "string"})
+    shorter, tables = spark.sparkContext.broadcast(frequent_table(frequent)), {}
+    for size in range(2, LONGEST):
+        runs = _count(texts, lambda pieces, _, size=size, shorter=shorter: _runs(pieces, size, shorter.value), {"fingerprint": "long"})
+        shorter = tables[size] = spark.sparkContext.broadcast(frequent_table(runs.filter(F.col("n") >= least)))
+    phrases = _count(texts, lambda pieces, langs: _phrases(pieces, langs, {size: table.value for size, table in tables.items()}),
+                     {"lang": "string", "phrase": "string"})
     return (stored(frequent.select("lang", "phrase", "n").unionByName(phrases.filter(F.col("n") >= least)), "phrases"),
             words.groupBy("lang").agg(F.sum("n").alias("n")))
 
