@@ -11,9 +11,9 @@ from decimal import Decimal
 import pytest
 
 from cardwatch.config import Tuning
-from cardwatch.operators.sequences import (band_partners, chain_starts, chains_listed,
+from cardwatch.operators.sequences import (band_partners, chain_interval_rows, chain_starts, chains_listed,
                                            flagged_chain_rows, global_rank, ordered_positions,
-                                           qualifying_chains)
+                                           qualifying_chains, spread)
 
 T0 = dt.datetime(2026, 3, 1, 0, 0)
 SCHEMA = "card_key string, transaction_id string, transaction_date timestamp_ntz, amt decimal(18,2), oper_result string"
@@ -172,3 +172,16 @@ def test_conflicting_ids_fail_even_when_they_are_facts_already(spark):
                                  "oper_type string, oper_result string, terminal string, source_file string")
     with pytest.raises(Exception, match="two different rows"):
         new_fact_rows(feed, dt.date(2021, 3, 2)).collect()
+
+
+@pytest.mark.parametrize("slice_seconds", [300, 21600])
+def test_interval_rows_match_brute_force(spark, slice_seconds):
+    rows = random_rows(5) + [row for case, _ in CASES[:1] for row in rows_for(case, "A")]
+    rows += [("A", "A000", T0, Decimal(1), "SUCCESS"), ("A", "A009", T0 + dt.timedelta(seconds=1200), Decimal(90), "X")]
+    df = spark.createDataFrame(rows, SCHEMA)
+    tuning = Tuning(slice_seconds=slice_seconds)
+    when = {(card, i): t for card, i, t, *_ in rows}
+    want = {(r.card_key, r.start_id, i) for r in chain_starts(qualifying_chains(df, tuning=tuning)).collect()
+            for (card, i), t in when.items() if card == r.card_key and when[card, r.start_id] <= t <= when[card, r.end_id]}
+    got = [tuple(r) for r in chain_interval_rows(df, amount="amt", tuning=tuning).collect()]
+    assert len(got) == len(set(got)) and set(got) == want and ("A", "A001", "A000") in want
