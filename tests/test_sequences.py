@@ -185,3 +185,15 @@ def test_interval_rows_match_brute_force(spark, slice_seconds):
             for (card, i), t in when.items() if card == r.card_key and when[card, r.start_id] <= t <= when[card, r.end_id]}
     got = [tuple(r) for r in chain_interval_rows(df, amount="amt", tuning=tuning).collect()]
     assert len(got) == len(set(got)) and set(got) == want and ("A", "A001", "A000") in want
+
+
+def test_more_input_means_more_partitions(spark, tmp_path):
+    spark.range(200_000).selectExpr("id", "uuid() as text").coalesce(2).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    assert spread(rows, "id", mb=100) is rows
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    try:
+        assert spread(rows, "id", mb=1).rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
