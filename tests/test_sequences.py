@@ -174,6 +174,13 @@ def test_conflicting_ids_fail_even_when_they_are_facts_already(spark):
         new_fact_rows(feed, dt.date(2021, 3, 2)).collect()
 
 
+def test_chains_need_no_join_with_their_own_rows(spark, capsys):
+    df = spark.createDataFrame(random_rows(3), SCHEMA)
+    for found in (chains_listed(df), chain_interval_rows(df)):
+        found.explain()
+        assert "Join" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("slice_seconds", [300, 21600])
 def test_interval_rows_match_brute_force(spark, slice_seconds):
     rows = random_rows(5) + [row for case, _ in CASES[:1] for row in rows_for(case, "A")]
