@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardwatch.llm.shared import ROW, numbered, stored
+from cardwatch.llm.shared import stored
 
 #: Leading hash bits that each histogram looks at, and how often a bucket can be split.
 BITS, LEVELS = 12, 5
@@ -70,17 +70,13 @@ def _thresholds(sized: DataFrame, budgets: DataFrame) -> tuple[DataFrame, int]:
     return cuts, level
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, most: float = 3.0, id_column: str = "doc_id",
-                row_column: str | None = None) -> DataFrame:
-    """Choose how many words of each document a mix takes that is as large as ``docs``.
+def _sized(docs: DataFrame, id_column: str, *columns: Column) -> DataFrame:
+    """What decides how much of a document is taken: its source, size and hash; and the given columns."""
+    return docs.select(*columns, F.col("source"), word_count(F.col("text")).alias("size"), F.xxhash64(F.col(id_column)).alias("hash"))
 
-    ``weights`` has source and weight, one row per source. Returns id, size (words), source_size,
-    target (words the mix wants of the source) and taken (words of this document, repeats counted,
-    at most ``most`` times its size). A source's taken words equal its target but for rounding. With
-    ``row_column``, that column is returned in place of the id.
-    """
-    sized = stored(docs.select(F.col(row_column or id_column).alias("id"), F.col("source"), word_count(F.col("text")).alias("size"),
-                               F.xxhash64(F.col(id_column)).alias("hash")), "mix-sizes")
+
+def _plan(sized: DataFrame, weights: DataFrame, most: float) -> tuple[DataFrame, Column]:
+    """A row per source that tells what to take of it, and the words that it takes of a document."""
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighed = (sources.alias("s").join(weights.alias("w"), F.col("s.source").eqNullSafe(F.col("w.source")), "left")
                .select("s.source", "source_size", F.coalesce("weight", F.lit(0)).alias("weight")))
@@ -95,16 +91,30 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most: float = 3.0, id_colum
     more = (F.when(_bucket(level) < F.col("cut"), F.col("size"))
             .when(_bucket(level) == F.col("cut"), F.round(F.col("size") * F.col("rest") / F.col("cut_size")).cast("long"))
             .otherwise(F.lit(0)))
+    return plan, (F.col("size") * F.col("passes") + more).cast("long")
+
+
+def mix_sources(docs: DataFrame, weights: DataFrame, most: float = 3.0, id_column: str = "doc_id") -> DataFrame:
+    """Choose how many words of each document a mix takes that is as large as ``docs``.
+
+    ``weights`` has source and weight, one row per source. Returns id, size (words), source_size,
+    target (words the mix wants of the source) and taken (words of this document, repeats counted,
+    at most ``most`` times its size). A source's taken words equal its target but for rounding.
+    """
+    sized = stored(_sized(docs, id_column, F.col(id_column).alias("id")), "mix-sizes")
+    plan, taken = _plan(sized, weights, most)
     return (sized.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
-            .select(F.col("id").alias(row_column or id_column), "size", "source_size", "target",
-                    (F.col("size") * F.col("passes") + more).cast("long").alias("taken")))
+            .select(F.col("id").alias(id_column), "size", "source_size", "target", taken.alias("taken")))
 
 
 def repeat_to_mix(docs: DataFrame, weights: DataFrame, most: float = 3.0, id_column: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them; a part of a document counts as the nearest
-    whole number of copies, so texts stay whole. Empty documents take no words and are left out."""
-    rows = numbered(docs)
-    copies = (mix_sources(rows, weights, most, id_column, ROW).filter("taken > 0")
-              .select(ROW, F.round(F.col("taken") / F.col("size")).cast("int").alias("copies of the row")).filter("`copies of the row` > 0"))
-    repeated = rows.join(copies, ROW).withColumn(ROW, F.explode(F.sequence(F.lit(1), "copies of the row")))
-    return repeated.select(docs.columns)
+    whole number of copies, so texts stay whole. Empty documents take no words and are left out.
+
+    A document's own source, size and hash decide, so texts are read but neither shuffled nor stored."""
+    plan, taken = _plan(stored(_sized(docs, id_column), "mix-sizes"), weights, most)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    copies = F.round(F.col("taken") / F.col("size")).cast("int")
+    return (_sized(docs, id_column, row).alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
+            .withColumn("taken", taken).filter("taken > 0")
+            .select("row", F.explode(F.array_repeat(F.lit(1), copies)).alias("copy")).select("row.*"))

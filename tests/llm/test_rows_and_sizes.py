@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from cardwatch.llm import shared, source_mix
 from cardwatch.llm.exact_dedup import drop_equal_texts
 from cardwatch.llm.ngram_join import keep_one_of_similar
 from cardwatch.llm.source_mix import mix_sources, repeat_to_mix
@@ -30,6 +31,19 @@ def test_rows_are_repeated_by_themselves(docs, spark):
     assert {k: n for k, n in got.items() if k[2]} == want
 
 
+def test_texts_are_not_stored_to_be_repeated(docs, spark, monkeypatch):
+    columns, store = set(), shared.stored
+
+    def watched(df, purpose):
+        columns.update(df.columns)
+        return store(df, purpose)
+
+    monkeypatch.setattr(shared, "stored", watched)
+    monkeypatch.setattr(source_mix, "stored", watched)
+    assert repeat_to_mix(docs, spark.createDataFrame([("x", 1)], "source string, weight int")).count()
+    assert "size" in columns and "text" not in columns
+
+
 def test_small_sources_meet_their_targets(spark):
     draw = random.Random(2)
     sizes = [[10, 19], *([draw.randint(1, 30) for _ in range(draw.randint(2, 4))] for _ in range(2))]
