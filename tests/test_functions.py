@@ -72,3 +72,8 @@ def test_time_comparisons(spark):
 def test_reject_indicator(spark):
     df = spark.createDataFrame([("REJECT",), ("reject",), (None,), ("SUCCESS",)], "v string")
     assert [r[0] for r in df.select(is_reject("v")).collect()] == [1, 0, 0, 0]
+
+
+def test_values_are_parsed_once(spark):
+    assert str(clean_amount("amount")).count("regexp_replace") == 1
+    assert str(date_from_name("source_file")).count("regexp_extract") == 1
