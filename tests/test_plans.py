@@ -28,3 +28,13 @@ def test_latest_extract_filter_reaches_the_scan(spark, sf001):
 def test_sequence_windows_are_split_by_time_slice(spark, sf001):
     plan = plan_text(jobs.fraud_amount_guessing(spark, sf001))
     assert "_slice" in plan and "Window" in plan
+
+
+def test_names_are_not_sorted_with_every_transaction(spark, sf001):
+    plan = jobs.fraud_different_cities(spark, sf001)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    windows = [k for k, line in enumerate(plan) if line.lstrip(" :+-").startswith("Window")]
+    assert windows
+    for k in windows:
+        below = next((j for j in range(k + 1, len(plan)) if depth[j] <= depth[k]), len(plan))
+        assert "fio" not in "\n".join(plan[k:below])
