@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardwatch import config
 from cardwatch.operators.history import empty_dimension, insert_if_absent, scd2_merge
@@ -102,3 +103,16 @@ def test_insert_if_absent(spark):
     changed = spark.createDataFrame([("1", 11, "K1")], FACT_SCHEMA)
     with pytest.raises(Exception, match="different row"):
         insert_if_absent(facts, changed, "trans_id", cols).collect()
+
+
+def test_only_ids_are_read_of_facts_that_no_row_can_equal(spark, tmp_path):
+    schema = "trans_id string, amt int, card_num string, day int"
+    spark.createDataFrame([("1", 10, "K1", 1), ("2", 20, None, 2), ("3", 30, "K3", None)], schema).write.partitionBy("day").parquet(f"{tmp_path}/facts")
+    facts, cols = spark.read.schema(schema).parquet(f"{tmp_path}/facts"), ["trans_id", "amt", "card_num", "day"]
+    near = F.coalesce(F.col("day") == 2, F.lit(False))
+    new = insert_if_absent(facts, spark.createDataFrame([("2", 20, None, 2), ("4", 40, "K4", 2)], schema), "trans_id", cols, near=near)
+    assert [r[0] for r in new.collect()] == ["4"]
+    assert "ReadSchema: struct<trans_id:string>" in new._jdf.queryExecution().toString()
+    for moved in [("1", 10, "K1", 2), ("3", 30, "K3", 2)]:
+        with pytest.raises(Exception, match="different row"):
+            insert_if_absent(facts, spark.createDataFrame([moved], schema), "trans_id", cols, near=near).collect()
