@@ -24,6 +24,7 @@ from cardwatch import config
 from cardwatch.operators.history import insert_if_absent, merge_extracts
 from cardwatch.operators.prepare import file_date, typed_rows
 from cardwatch.plans.warehouse import Warehouse
+from cardwatch.session import small_table
 from cardwatch.sources.files import read_delimited, scan_manifest
 from cardwatch.sources.xlsx import read_workbooks
 
@@ -101,7 +102,7 @@ def load_feeds(wh: Warehouse, landing_dir: str, feeds: list[Feed]) -> int:
             batch = staged.select(*[F.col(s).alias(d) for s, d in feed.mapping.items()]).distinct()
             wh.append(f"fact_{feed.name}", insert_if_absent(wh.read(f"fact_{feed.name}"), batch, columns, columns))
     if pending:
-        new = wh.spark.createDataFrame([(f.file_name, f.feed, f.business_date) for f in pending], wh.schemas[LEDGER])
+        new = small_table(wh.spark, [(f.file_name, f.feed, f.business_date) for f in pending], wh.schemas[LEDGER])
         ledger = wh.read(LEDGER).unionByName(new)
         published[WATERMARKS] = ledger.groupBy("feed").agg(F.max("business_date").alias("max_date"))
         published[LEDGER] = ledger
